@@ -40,7 +40,7 @@ def clean_text(c: Column) -> Column:
 
 
 def blank_to_null(c: Column) -> Column:
-    return F.when(c != F.lit(""), c)
+    return F.nullif(c, F.lit(""))
 
 
 def class_token(cls: str) -> str:
@@ -80,10 +80,9 @@ def first_inner(html: Column, tag: str, attr_pattern: str) -> Column:
 
 def attr_value(tag_html: Column, attr: str) -> Column:
     """Value of an attribute in an opening tag, or null."""
-    v = F.regexp_extract(tag_html, r'\s' + _quote(attr) + r'\s*=\s*"([^"]*)"', 1)
-    return F.when(tag_html.isNotNull() & tag_html.rlike(r'\s' + _quote(attr) + r'\s*=\s*"'), v)
+    return F.nullif(F.regexp_extract(tag_html, r'\s' + _quote(attr) + r'\s*=\s*"([^"]*)"', 1), F.lit(""))
 
 
 def last16(c: Column) -> Column:
     """The id at the end of a detail-page link: its last 16 characters."""
-    return F.when(c.isNotNull() & (F.length(c) > 0), F.substring(c, -16, 16))
+    return F.nullif(F.substring(c, -16, 16), F.lit(""))
