@@ -19,12 +19,13 @@ COLLECTIONS = ["fighters", "events", "fights", "upcoming_events", "upcoming_figh
 # Fields that older event documents stored as a single string instead of a list.
 EVENT_LIST_FIELDS = ["fight_id", "winner", "winner_id"]
 
-EMPTY_BADGES = F.array().cast("array<string>")
+def empty_list() -> Column:
+    return F.array().cast("array<string>")
 
 
 def split_badges(c: Column) -> Column:
     """Comma string to list, tokens untrimmed; null or '' gives []."""
-    return F.when(c.isNull() | (c == ""), EMPTY_BADGES).otherwise(F.split(c, ","))
+    return F.when(c.isNull() | (c == ""), empty_list()).otherwise(F.split(c, ","))
 
 
 def _nan_free(df: DataFrame) -> list[Column]:
@@ -58,14 +59,14 @@ def event_documents(bout_results: DataFrame) -> DataFrame:
         F.transform("r", lambda x: x["fight_id"]).alias("fight_id"),
         F.transform("r", lambda x: x["winner"]).alias("winner"),
         F.transform("r", lambda x: x["winner_id"]).alias("winner_id"),
-        EMPTY_BADGES.alias("badges"))
+        empty_list().alias("badges"))
 
 
 def fight_documents(bout_stats: DataFrame) -> DataFrame:
     """One document per current fight with all recorded columns."""
     cols = schemas.names(schemas.BOUT_STAT_FIELDS)
     fights = latest_bout_stats(bout_stats).select(*cols)
-    return fights.select(F.col("fight_id").alias("doc_id"), *_nan_free(fights), EMPTY_BADGES.alias("badges"))
+    return fights.select(F.col("fight_id").alias("doc_id"), *_nan_free(fights), empty_list().alias("badges"))
 
 
 def upcoming_event_documents(card_events: DataFrame) -> DataFrame:
@@ -78,12 +79,12 @@ def upcoming_event_documents(card_events: DataFrame) -> DataFrame:
         return F.get(F.filter("r", lambda x: x[field].isNotNull()), 0)[field]
 
     return g.select(F.col("event_id").alias("doc_id"), "event_id", newest("event_name").alias("event_name"),
-                    newest("date").alias("date"), newest("location").alias("location"), EMPTY_BADGES.alias("badges"))
+                    newest("date").alias("date"), newest("location").alias("location"), empty_list().alias("badges"))
 
 
 def upcoming_fight_documents(card_bouts: DataFrame) -> DataFrame:
     bouts = latest_card_bouts(card_bouts)
-    return bouts.select(F.col("fight_id").alias("doc_id"), *bouts.columns, EMPTY_BADGES.alias("badges"))
+    return bouts.select(F.col("fight_id").alias("doc_id"), *bouts.columns, empty_list().alias("badges"))
 
 
 def as_bodies(docs: DataFrame, collection: str) -> DataFrame:
@@ -105,8 +106,8 @@ def upgrade_stored_documents(doc_store: DataFrame) -> DataFrame:
     def upgrade(k: Column, v: Column) -> Column:
         is_string = F.schema_of_variant(v) == "STRING"
         text = F.variant_get(v, "$", "string")
-        as_badges = _list_variant(F.when(text == "", EMPTY_BADGES).otherwise(F.split(text, ",")))
-        as_single = _list_variant(F.when(text == "", EMPTY_BADGES).otherwise(F.array(text)))
+        as_badges = _list_variant(F.when(text == "", empty_list()).otherwise(F.split(text, ",")))
+        as_single = _list_variant(F.when(text == "", empty_list()).otherwise(F.array(text)))
         event_field = (F.col("collection") == "events") & k.isin(*EVENT_LIST_FIELDS)
         return (F.when((k == "badges") & is_string, as_badges)
                 .when(event_field & is_string, as_single)
@@ -162,3 +163,29 @@ def sync_summary(diff: DataFrame, collections: list[str] = COLLECTIONS) -> DataF
                               F.col(f"u{i}").cast("bigint").alias("updated_docs"))
                      for i, c in enumerate(collections)])
     return diff.agg(*aggs).select(F.inline(rows))
+
+
+def stored_badge_tokens(doc_store: DataFrame) -> DataFrame:
+    """(doc_id, badge) for every trimmed, non-empty badge token of stored fighter documents.
+
+    The stored field is either a list or a comma string ('' or null is none).
+    """
+    from cornerman.functions.text import strip
+
+    v = F.variant_get(F.parse_json(F.col("body")), "$.badges", "variant")
+    kind = F.schema_of_variant(v)
+    as_list = F.when(kind.startswith("ARRAY"), F.variant_get(v, "$", "array<string>"))
+    as_text = F.when(kind == "STRING", F.split(F.variant_get(v, "$", "string"), ","))
+    tokens = F.coalesce(as_list, as_text, empty_list())
+    exploded = (doc_store.filter(F.col("collection") == "fighters")
+                .select("doc_id", F.explode(tokens).alias("t"))
+                .select("doc_id", strip(F.col("t")).alias("badge")))
+    return exploded.filter(F.col("badge").isNotNull() & (F.col("badge") != ""))
+
+
+def unknown_badges(doc_store: DataFrame, labels: list[str] | None = None) -> DataFrame:
+    """Badge tokens of stored fighter documents outside the catalogue (exact, case-sensitive)."""
+    from cornerman.operators.badges import LABELS
+
+    known = labels or LABELS
+    return stored_badge_tokens(doc_store).filter(~F.col("badge").isin(*known)).distinct()

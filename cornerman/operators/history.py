@@ -154,3 +154,85 @@ def fight_dates_attached(bout_stats: DataFrame, bout_results: DataFrame) -> Data
     return (latest_bout_stats(bout_stats).select("fight_id", "event_id", "date")
             .join(res, "fight_id", "left")
             .select("fight_id", "event_id", F.coalesce("_rdate", normalize_date(F.col("date"))).alias("date")))
+
+
+# Reference SQL (DuckDB, over views named after the stored tables) stating what
+# the history queries return; the tests compare the Spark jobs with it.
+LATEST_RESULTS_SQL = """
+SELECT event_id, fight_id, date, location, winner, winner_id FROM bout_results
+QUALIFY row_number() OVER (PARTITION BY fight_id ORDER BY seq DESC) = 1
+"""
+
+LATEST_PROFILES_SQL = """
+SELECT * EXCLUDE (seq) FROM fighter_profiles
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
+"""
+
+LATEST_CARD_EVENTS_SQL = """
+SELECT event_id, event_name, date, location FROM card_events
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY seq DESC) = 1
+"""
+
+LATEST_CARD_BOUTS_SQL = """
+SELECT * EXCLUDE (seq) FROM card_bouts
+QUALIFY row_number() OVER (PARTITION BY fight_id ORDER BY seq DESC) = 1
+"""
+
+PARSE_DATE_SQL = ("coalesce(try_strptime(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '%B %d, %Y'), "
+                  "try_strptime(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '%b %d, %Y'))::DATE")
+
+NORMALIZE_RESULT_DATES_SQL = f"""
+SELECT seq, date AS date_text, strftime({PARSE_DATE_SQL.format(c='date')}, '%Y/%m/%d') AS date FROM bout_results
+"""
+
+INGEST_STATE_SQL = f"""
+SELECT 'bout_results' AS table_name, count(DISTINCT fight_id)::BIGINT AS distinct_keys, count(*)::BIGINT AS row_count,
+       coalesce(max({PARSE_DATE_SQL.format(c='date')}), DATE '1900-01-01') AS latest_date FROM bout_results
+UNION ALL
+SELECT 'bout_stats', count(DISTINCT fight_id)::BIGINT, count(*)::BIGINT,
+       coalesce(max({PARSE_DATE_SQL.format(c='date')}), DATE '1900-01-01') FROM bout_stats
+UNION ALL
+SELECT 'fighter_profiles', count(DISTINCT id)::BIGINT, count(*)::BIGINT, NULL::DATE FROM fighter_profiles
+UNION ALL
+SELECT 'card_events', count(DISTINCT event_id)::BIGINT, count(*)::BIGINT,
+       coalesce(max({PARSE_DATE_SQL.format(c='date')}), DATE '1900-01-01') FROM card_events
+UNION ALL
+SELECT 'card_bouts', count(DISTINCT fight_id)::BIGINT, count(*)::BIGINT, NULL::DATE FROM card_bouts
+"""
+
+PARTICIPANT_IDS_SQL = """
+SELECT DISTINCT id FROM (SELECT r_id AS id FROM bout_stats UNION ALL SELECT b_id FROM bout_stats) WHERE id IS NOT NULL
+"""
+
+_LATEST_STATS = "(SELECT * FROM bout_stats QUALIFY row_number() OVER (PARTITION BY fight_id ORDER BY seq DESC) = 1)"
+_LATEST_RESULTS = "(SELECT * FROM bout_results QUALIFY row_number() OVER (PARTITION BY fight_id ORDER BY seq DESC) = 1)"
+
+FIGHTS_WITHOUT_RESULTS_SQL = f"""
+SELECT fight_id, event_id, method FROM {_LATEST_STATS} s
+WHERE NOT EXISTS (SELECT 1 FROM bout_results r WHERE r.fight_id = s.fight_id)
+"""
+
+RESULTS_WITHOUT_STATS_SQL = f"""
+SELECT fight_id, event_id, date FROM {_LATEST_RESULTS} r
+WHERE NOT EXISTS (SELECT 1 FROM bout_stats s WHERE s.fight_id = r.fight_id)
+"""
+
+FIGHTERS_WITHOUT_PROFILE_SQL = f"""
+WITH ids AS ({PARTICIPANT_IDS_SQL}),
+     s AS {_LATEST_STATS}
+SELECT i.id, (SELECT count(*) FROM s WHERE s.r_id = i.id OR s.b_id = i.id)::BIGINT AS fights
+FROM ids i WHERE NOT EXISTS (SELECT 1 FROM fighter_profiles p WHERE p.id = i.id)
+"""
+
+METRIC_INPUT_REJECTS_SQL = f"""
+SELECT fight_id, CASE WHEN method IS NULL THEN 'missing_method' WHEN match_time_sec IS NULL THEN 'missing_time'
+                      ELSE 'missing_fighter' END AS reason
+FROM {_LATEST_STATS} WHERE method IS NULL OR match_time_sec IS NULL OR r_id IS NULL OR b_id IS NULL
+"""
+
+FIGHT_DATES_ATTACHED_SQL = f"""
+SELECT s.fight_id, s.event_id,
+       coalesce(strftime({PARSE_DATE_SQL.format(c='r.date')}, '%Y/%m/%d'),
+                strftime({PARSE_DATE_SQL.format(c='s.date')}, '%Y/%m/%d')) AS date
+FROM {_LATEST_STATS} s LEFT JOIN {_LATEST_RESULTS} r USING (fight_id)
+"""

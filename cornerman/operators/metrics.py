@@ -188,3 +188,116 @@ def suspicious_takedowns(bout_stats: DataFrame, limit: float = 10) -> DataFrame:
         F.struct(F.lit("b").alias("corner"), F.col("b_id").alias("id"), F.col("b_td_atmpted").alias("attempts")),
     )))
     return corners.filter(~F.isnan("attempts") & (F.col("attempts") > F.lit(float(limit))))
+
+
+# Reference SQL (DuckDB) for the long form and the career metrics.
+def _corner_sql(own: str, opp: str) -> str:
+    own_cols = ", ".join(f"{own}_{s}::DOUBLE AS {s}" for s in OWN_STATS)
+    opp_cols = ", ".join(f"{opp}_{s}::DOUBLE AS opp_{s}" for s in OPP_STATS)
+    return (f"SELECT fight_id, '{own}' AS corner, {own}_id AS id, {opp}_id AS opp_id, method, total_rounds, "
+            f"match_time_sec, winner_id, {own_cols}, {opp_cols} FROM f")
+
+
+BOUT_ROWS_SQL = f"""
+WITH s AS (SELECT * FROM bout_stats QUALIFY row_number() OVER (PARTITION BY fight_id ORDER BY seq DESC) = 1),
+r AS (SELECT fight_id, winner_id FROM bout_results
+      QUALIFY row_number() OVER (PARTITION BY fight_id ORDER BY seq DESC) = 1),
+f AS (SELECT s.*, r.winner_id FROM s LEFT JOIN r USING (fight_id)
+      WHERE method IS NOT NULL AND match_time_sec IS NOT NULL),
+l AS ({_corner_sql('r', 'b')} UNION ALL {_corner_sql('b', 'r')})
+SELECT *, coalesce(winner_id = id, false) AS won,
+       contains(lower(method), 'ko') AS is_ko, contains(lower(method), 'submission') AS is_sub,
+       contains(lower(method), 'decision') AS is_dec,
+       CASE WHEN match_time_sec > 0
+            THEN coalesce(CASE WHEN isnan(sig_str_landed) THEN NULL ELSE sig_str_landed END, 0) / (match_time_sec / 60.0)
+            ELSE 0 END AS pace
+FROM l
+"""
+
+FIGHTER_BOUT_ROWS_SQL = f"""
+SELECT fight_id, corner, id, opp_id, won, is_ko, is_sub, is_dec, total_rounds, match_time_sec, pace
+FROM ({BOUT_ROWS_SQL})
+"""
+
+
+def _z(c: str) -> str:
+    return f"coalesce(CASE WHEN isnan({c}) THEN NULL ELSE {c} END, 0)"
+
+
+def _r(x: str, places: int = 2) -> str:
+    return f"printf('%.{places}f', {x})::DOUBLE"
+
+
+def _div(a: str, b: str) -> str:
+    return f"(CASE WHEN ({b}) <> 0 THEN ({a}) / ({b}) ELSE 0 END)"
+
+
+def _per15(x: str) -> str:
+    return f"(({x}) / (T / 60.0)) * 15"
+
+
+CAREER_SUMS_SQL = f"""
+SELECT id, count(*) AS n, sum(match_time_sec)::BIGINT AS T,
+  sum({_z('ctrl')}) AS s_ctrl, sum({_z('leg_landed')}) AS s_leg, sum({_z('body_landed')}) AS s_body,
+  sum({_z('kd')}) AS s_kd, sum({_z('sig_str_atmpted')}) AS s_sig_att, sum({_z('sig_str_landed')}) AS s_sig_landed,
+  sum({_z('sub_att')}) AS s_sub_att, sum({_z('td_landed')}) AS s_td_landed, sum({_z('td_atmpted')}) AS s_td_att,
+  count(*) FILTER (won AND is_ko) AS ko_wins, count(*) FILTER (won AND is_sub) AS sub_wins,
+  count(*) FILTER (NOT won AND is_ko) AS ko_losses, count(*) FILTER (NOT won AND is_sub) AS sub_losses,
+  count(*) FILTER (won AND total_rounds = 5) AS five_wins,
+  count(*) FILTER (won AND total_rounds = 5 AND is_dec) AS five_dec_wins,
+  count(*) FILTER (won AND is_ko AND ground_landed > 0) AS g_wins,
+  coalesce(sum({_z('ground_landed')}) FILTER (won AND is_ko AND ground_landed > 0), 0) AS g_landed,
+  stddev_pop(pace) AS pace_sd,
+  sum({_z('opp_kd')}) AS s_opp_kd, sum({_z('opp_td_atmpted')}) AS s_opp_td_att,
+  sum({_z('opp_sub_att')}) AS s_opp_sub_att,
+  coalesce(sum({_z('opp_sub_att')}) FILTER (won OR lower(method) <> 'submission'), 0) AS s_opp_sub_att_def
+FROM ({BOUT_ROWS_SQL}) WHERE id IS NOT NULL GROUP BY id
+"""
+
+
+def _t(x: str) -> str:
+    return f"CASE WHEN T > 0 THEN {x} ELSE 0 END"
+
+
+CAREER_SQL_COLUMNS = {
+    "total_fights": "n::BIGINT", "total_fight_time_sec": "T::BIGINT", "kd": "s_kd",
+    "strikes_attempted": "s_sig_att", "sub_att": "s_sub_att", "ko_tko_wins": "ko_wins::BIGINT",
+    "sub_wins": "sub_wins::BIGINT", "five_round_fights": "five_wins::BIGINT", "five_round_wins": "five_wins::BIGINT",
+    "never_submitted": "CASE WHEN sub_losses = 0 THEN 1 ELSE 0 END::INTEGER",
+    "finish_rate": _t(_r("((ko_wins + sub_wins) / n) * 100")),
+    "ctrl_avg": _t(_r(_per15("s_ctrl"))), "leg_landed_avg": _t(_r(_per15("s_leg"))),
+    "body_landed_avg": _t(_r(_per15("s_body"))),
+    "career_td_acc": _t(_r(_div("s_td_landed", "s_td_att") + " * 100")),
+    "ko_loss_rate": _t(_r("(ko_losses / n) * 100")),
+    "sig_str_landed_per_sec": _t(_r(_div("s_sig_landed", "T"), 4)),
+    "five_round_win_rate": _t(_r(_div("five_wins", "five_wins") + " * 100")),
+    "five_round_decision_rate": _t(_r(_div("five_dec_wins", "five_wins") + " * 100")),
+    "ground_finish_rate": _t(_r(_div("g_wins", "ko_wins") + " * 100")),
+    "ground_landed_per_tko": _t(_r(_div("g_landed", "ko_wins"))),
+    "splm_std": _t("round_even(coalesce(pace_sd, 0) * 100, 0) / 100"),
+    "kd_received_avg": _t(_r(_per15("s_opp_kd"))),
+    "td_attempts_received_avg": _t(_r(_per15("s_opp_td_att"))),
+    "sub_att_received_avg": _t(_r(_per15("s_opp_sub_att"))),
+    "sub_def": _t(_r(_div("s_opp_sub_att_def", "s_opp_sub_att") + " * 100")),
+}
+
+
+def _career_sql(columns: list[str]) -> str:
+    cols = ", ".join(f"({CAREER_SQL_COLUMNS[c]})::{'BIGINT' if c in _LONGS else 'INTEGER' if c == 'never_submitted' else 'DOUBLE'} AS {c}" for c in columns)
+    return f"SELECT id, {cols} FROM ({CAREER_SUMS_SQL})"
+
+
+_LONGS = {"total_fights", "total_fight_time_sec", "ko_tko_wins", "sub_wins", "five_round_fights", "five_round_wins"}
+
+CAREER_COUNTS_SQL = _career_sql(COUNT_COLUMNS)
+CAREER_RATES_SQL = _career_sql(RATE_COLUMNS)
+CAREER_FINISH_METRICS_SQL = _career_sql(FINISH_COLUMNS)
+CAREER_DEFENSE_METRICS_SQL = _career_sql(DEFENSE_COLUMNS)
+CAREER_METRICS_SQL = _career_sql(list(CAREER_SQL_COLUMNS))
+
+SUSPICIOUS_TAKEDOWNS_SQL = """
+WITH s AS (SELECT * FROM bout_stats QUALIFY row_number() OVER (PARTITION BY fight_id ORDER BY seq DESC) = 1)
+SELECT fight_id, 'r' AS corner, r_id AS id, r_td_atmpted AS attempts FROM s WHERE r_td_atmpted > 10 AND NOT isnan(r_td_atmpted)
+UNION ALL
+SELECT fight_id, 'b', b_id, b_td_atmpted FROM s WHERE b_td_atmpted > 10 AND NOT isnan(b_td_atmpted)
+"""

@@ -234,3 +234,23 @@ class ParsedLanded(Landed):
         cols = ["page_id", "url", "truncated"] + schemas.names(schemas.BOUT_HEAD_FIELDS) + \
             schemas.names(schemas.BOUT_OUTCOME_FIELDS)
         return self.fight_pages.select(*cols)
+
+
+# Reference SQL (DuckDB) for the page audits.
+PAGE_KINDS_SQL = """
+SELECT CASE WHEN contains(url, '/statistics/events/completed') THEN 'completed_listing'
+            WHEN contains(url, '/statistics/events/upcoming') THEN 'upcoming_listing'
+            WHEN contains(url, '/statistics/fighters') THEN 'fighter_listing'
+            WHEN contains(url, '/event-details/') THEN 'event'
+            WHEN contains(url, '/fight-details/') THEN 'fight'
+            WHEN contains(url, '/fighter-details/') THEN 'profile' ELSE 'other' END AS kind,
+       (http_status = 200 AND html IS NOT NULL) AS ok,
+       count(*)::BIGINT AS fetches, count(DISTINCT url)::BIGINT AS urls
+FROM landed_pages GROUP BY ALL
+"""
+
+LATEST_PAGE_FETCHES_SQL = """
+SELECT page_id, url, fetched_at, http_status, html FROM landed_pages
+WHERE http_status = 200 AND html IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY page_id DESC) = 1
+"""

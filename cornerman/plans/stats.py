@@ -127,3 +127,29 @@ def fighter_report(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, schemas.REPORT)
+
+
+def csv_round_trip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export current results (all strings) and profiles (declared types) as headed
+    CSV with minimal quoting and read both back with fixed schemas; returns the results."""
+    from cornerman.sources.tables import all_strings
+
+    out = out or store.run_dir(spark, "csv_round_trip")
+    results = H.latest_results(table(spark, root, "bout_results"))
+    write_csv(results, f"{out}/bout_results.csv")
+    profiles = H.latest_profiles(table(spark, root, "fighter_profiles"))
+    write_csv(profiles, f"{out}/fighter_profiles.csv")
+    return read_csv(spark, f"{out}/bout_results.csv", all_strings(results.schema))
+
+
+def read_profiles_csv(spark: SparkSession, path: str) -> DataFrame:
+    from cornerman.schemas import PROFILE_FIELDS, struct
+
+    return read_csv(spark, path, struct(*PROFILE_FIELDS))
+
+
+def read_optional_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which history tables a folder holds, their row counts and declared widths."""
+    from cornerman.sources.tables import history_inventory
+
+    return history_inventory(spark, root)

@@ -79,11 +79,10 @@ def write_parquet(df: DataFrame, path: str) -> None:
 def write_csv(df: DataFrame, path: str, quote_all: bool = False) -> None:
     """Headed CSV with minimal quoting (or every field quoted).
 
-    Empty strings are written quoted so they stay distinguishable from nulls.
+    Read back, both nulls and empty strings come back as null.
     """
     (df.write.mode("overwrite")
        .option("header", True).option("escape", '"').option("quoteAll", quote_all)
-       .option("multiLine", True).option("emptyValue", '""')
        .csv(path))
 
 
