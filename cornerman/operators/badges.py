@@ -101,23 +101,3 @@ def badge_distribution(badges: DataFrame, labels: list[str] = LABELS) -> DataFra
 def badge_holders(badges: DataFrame, label: str = "Bakers Dozen") -> DataFrame:
     return badges.filter(F.array_contains(badge_tokens(F.col("badges")), F.lit(label))).select("id", "badges")
 
-
-def _distribution_sql() -> str:
-    from cornerman.operators.report import FIGHTER_BADGES_SQL
-
-    cat = " UNION ALL ".join(f"SELECT {i + 1} AS position, '{label}' AS Badge" for i, label in enumerate(LABELS))
-    return f"""
-WITH b AS ({FIGHTER_BADGES_SQL}),
-     t AS (SELECT list_transform(string_split(coalesce(badges, ''), ','), lambda x: trim(x)) AS toks FROM b),
-     c AS ({cat}),
-     n AS (SELECT count(*) AS total FROM b)
-SELECT c.position::INTEGER AS position, c.Badge,
-       (SELECT count(*) FROM t WHERE list_contains(t.toks, c.Badge))::BIGINT AS Count,
-       CASE WHEN n.total > 0 THEN printf('%.2f', (SELECT count(*) FROM t WHERE list_contains(t.toks, c.Badge)) / n.total * 100)::DOUBLE
-            ELSE 0 END AS Percentage
-FROM c, n
-"""
-
-
-# Reference SQL (DuckDB) for the badge distribution.
-BADGE_DISTRIBUTION_SQL = _distribution_sql()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql import types as T
 
 from cornerman import schemas
-from cornerman.operators.badges import CATALOGUE, Rule, badge_string
+from cornerman.operators.badges import CATALOGUE, LABELS, Rule, badge_string
 from cornerman.operators.history import latest_profiles
 from cornerman.operators.metrics import career_metrics
 
@@ -103,3 +103,22 @@ BADGE_HOLDERS_SQL = f"""
 SELECT id, badges FROM ({FIGHTER_BADGES_SQL})
 WHERE list_contains(list_transform(string_split(coalesce(badges, ''), ','), lambda t: trim(t)), 'Bakers Dozen')
 """
+
+
+def _distribution_sql() -> str:
+    cat = " UNION ALL ".join(f"SELECT {i + 1} AS position, '{label}' AS Badge" for i, label in enumerate(LABELS))
+    return f"""
+WITH b AS ({FIGHTER_BADGES_SQL}),
+     t AS (SELECT list_transform(string_split(coalesce(badges, ''), ','), lambda x: trim(x)) AS toks FROM b),
+     c AS ({cat}),
+     n AS (SELECT count(*) AS total FROM b)
+SELECT c.position::INTEGER AS position, c.Badge,
+       (SELECT count(*) FROM t WHERE list_contains(t.toks, c.Badge))::BIGINT AS Count,
+       CASE WHEN n.total > 0 THEN printf('%.2f', (SELECT count(*) FROM t WHERE list_contains(t.toks, c.Badge)) / n.total * 100)::DOUBLE
+            ELSE 0 END AS Percentage
+FROM c, n
+"""
+
+
+# Reference SQL (DuckDB) for the badge distribution.
+BADGE_DISTRIBUTION_SQL = _distribution_sql()
