@@ -81,15 +81,20 @@ class Landed:
                         F.when(fetch_ok(p), is_truncated(F.col("html"))).otherwise(F.lit(False)).alias("truncated"))
 
     @cached_property
-    def listing_links(self) -> DataFrame:
-        """Every listing-class link of every usable listing fetch."""
+    def listing_pages(self) -> DataFrame:
+        """One row per usable listing fetch with its links in document order."""
         p = self.pages
         staged = (p.filter(F.col("url").contains("/statistics/") & fetch_ok(p))
                   .select("page_id", "url", page_kind(F.col("url")).alias("kind"),
                           is_truncated(F.col("html")).alias("truncated"), "html")
                   .filter(F.col("kind").isin(*LISTINGS)))
-        rows = X.parse_listings(staged, ["page_id", "url", "kind", "truncated"])
-        return rows.select("page_id", "url", "kind", "truncated", F.posexplode_outer("links").alias("pos", "link"))
+        return X.parse_listings(staged, ["page_id", "url", "kind", "truncated"])
+
+    @cached_property
+    def listing_links(self) -> DataFrame:
+        """Every listing-class link of every usable listing fetch."""
+        return self.listing_pages.select("page_id", "url", "kind", "truncated",
+                                         F.posexplode_outer("links").alias("pos", "link"))
 
     @cached_property
     def event_pages(self) -> DataFrame:
@@ -124,9 +129,8 @@ class Landed:
     @cached_property
     def good_listings(self) -> DataFrame:
         """Links of the chosen fetch of each listing url."""
-        ll = self.listing_links.filter(~F.col("truncated"))
-        chosen = ll.groupBy("url").agg(F.min("page_id").alias("page_id"))
-        return ll.join(chosen, ["url", "page_id"], "left_semi")
+        chosen = earliest_by_key(self.listing_pages.filter(~F.col("truncated")), "url", ["page_id"])
+        return chosen.select("page_id", "url", "kind", "truncated", F.posexplode_outer("links").alias("pos", "link"))
 
     @cached_property
     def upcoming_event_ids(self) -> DataFrame:
@@ -215,7 +219,7 @@ class Landed:
 
 
 # Parsed tables a Landed view can be rebuilt from without the page bodies.
-PARSED_TABLES = ["fetches", "listing_links", "event_pages", "fight_pages", "profile_pages"]
+PARSED_TABLES = ["fetches", "listing_pages", "event_pages", "fight_pages", "profile_pages"]
 
 
 class ParsedLanded(Landed):
