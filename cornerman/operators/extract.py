@@ -70,24 +70,20 @@ def _two_step(df: DataFrame, keep: list[str], parts: dict[str, Column], fields)
 
 # ---------------------------------------------------------------- listings
 
+def listing_links(html: Column) -> Column:
+    """hrefs of listing-class anchors in document order."""
+    return F.transform(F.regexp_extract_all(html, F.lit(anchor_pattern(LISTING_LINK)), 1), href)
+
+
 def parse_listings(df: DataFrame, keep: list[str]) -> DataFrame:
-    """hrefs of listing-class anchors in document order, as `links`."""
-    pattern = F.lit(anchor_pattern(LISTING_LINK))
-    return df.select(*keep, F.transform(F.regexp_extract_all(F.col("html"), pattern, 1), href).alias("links"))
+    return df.select(*keep, listing_links(F.col("html")).alias("links"))
 
 
 # ---------------------------------------------------------------- event pages
 
-def parse_events(df: DataFrame, keep: list[str]) -> DataFrame:
-    """Event name, date, location and the card rows of event pages."""
-    html = F.col("html")
+def event_parts(html: Column, ns: str = "") -> dict[str, Column]:
+    """First projection for event pages: the elements the fields are read from."""
     row_pattern = r"(?s)<tr\b(?=[^>]*" + CARD_ROW + r")[^>]*>.*?</tr\s*>"
-    parts = {
-        "_name": first_inner(html, "span", class_token("b-content__title-highlight")),
-        "_items": all_inner(html, "li", class_token("b-list__box-list-item")),
-        "_rows": F.regexp_extract_all(html, F.lit(row_pattern), 0),
-    }
-
     def row_parts(row: Column) -> Column:
         return F.struct(
             F.regexp_extract(row, r"^<tr\b[^>]*>", 0).alias("open"),
@@ -95,86 +91,106 @@ def parse_events(df: DataFrame, keep: list[str]) -> DataFrame:
             F.regexp_extract(first_inner(row, "td", WINNER_CELL), anchor_pattern(LISTING_LINK), 0).alias("anchor"),
         )
 
-    def row_fields(r: Column) -> Column:
-        anchor = F.nullif(r["anchor"], F.lit(""))
-        return F.struct(
-            blank_to_null(strip(F.regexp_extract(r["open"], r'\sdata-link\s*=\s*"([^"]*)"', 1))).alias("fight_url"),
-            clean_text(r["flag"]).alias("flag"),
-            clean_text(F.regexp_extract(anchor, anchor_pattern(LISTING_LINK), 2)).alias("first_name"),
-            last16(href(F.regexp_extract(anchor, anchor_pattern(LISTING_LINK), 1))).alias("first_id"),
-        )
+    return {
+        f"{ns}_name": first_inner(html, "span", class_token("b-content__title-highlight")),
+        f"{ns}_items": all_inner(html, "li", class_token("b-list__box-list-item")),
+        f"{ns}_rows": F.transform(F.regexp_extract_all(html, F.lit(row_pattern), 0), row_parts),
+    }
 
-    parts["_rows"] = F.transform(parts["_rows"], row_parts)
 
-    def fields():
-        items = F.col("_items")
-        return {
-            "event_name": blank_to_null(clean_text(F.col("_name"))),
-            "date": F.when(F.size(items) > 0, without_label(html_text(F.get(items, 0)), "Date:")),
-            "location": F.when(F.size(items) > 1, without_label(html_text(F.get(items, 1)), "Location:")),
-            "card": F.transform(F.col("_rows"), row_fields),
-        }
+def _event_row_fields(r: Column) -> Column:
+    anchor = F.nullif(r["anchor"], F.lit(""))
+    return F.struct(
+        blank_to_null(strip(F.regexp_extract(r["open"], r'\sdata-link\s*=\s*"([^"]*)"', 1))).alias("fight_url"),
+        clean_text(r["flag"]).alias("flag"),
+        clean_text(F.regexp_extract(anchor, anchor_pattern(LISTING_LINK), 2)).alias("first_name"),
+        last16(href(F.regexp_extract(anchor, anchor_pattern(LISTING_LINK), 1))).alias("first_id"),
+    )
+
+
+def event_fields(ns: str = "") -> dict[str, Column]:
+    """Second projection for event pages, over the columns of `event_parts`."""
+    items = F.col(f"{ns}_items")
+    return {
+        "event_name": blank_to_null(clean_text(F.col(f"{ns}_name"))),
+        "date": F.when(F.size(items) > 0, without_label(html_text(F.get(items, 0)), "Date:")),
+        "location": F.when(F.size(items) > 1, without_label(html_text(F.get(items, 1)), "Location:")),
+        "card": F.transform(F.col(f"{ns}_rows"), _event_row_fields),
+    }
 
-    return _two_step(df, keep, parts, fields)
+
+def parse_events(df: DataFrame, keep: list[str]) -> DataFrame:
+    """Event name, date, location and the card rows of event pages."""
+    return _two_step(df, keep, event_parts(F.col("html")), event_fields)
 
 
 # ---------------------------------------------------------------- fight pages
 
-def parse_fights(df: DataFrame, keep: list[str], stats: bool = True) -> DataFrame:
-    """Header, outcome and (optionally) the 72 corner statistics of fight pages."""
-    html = F.col("html")
+PERSON = anchor_pattern(class_token("b-fight-details__person-link"))
+EVENT_LINK = anchor_pattern(class_token("b-link"))
+
+
+def fight_parts(html: Column, ns: str = "", stats: bool = True) -> dict[str, Column]:
+    """First projection for fight pages."""
     person = anchor_pattern(class_token("b-fight-details__person-link"))
     para = first_inner(html, "p", class_token("b-fight-details__text"))
     item_pattern = r"(?s)<i\b(?=[^>]*" + TEXT_ITEM + r")[^>]*>(.*?)(?=<i\b[^>]*" + TEXT_ITEM + r"|$)"
     parts = {
-        "_event": F.regexp_extract(html, anchor_pattern(class_token("b-link")), 0),
-        "_people": F.regexp_extract_all(html, F.lit(person), 0),
-        "_title": first_inner(html, "i", class_token("b-fight-details__fight-title")),
-        "_method": first_inner(html, "i", r'\sstyle\s*=\s*"font-style: normal"'),
-        "_items": F.transform(F.regexp_extract_all(para, F.lit(item_pattern), 1), lambda x: strip(html_text(x))),
+        f"{ns}_event": F.regexp_extract(html, EVENT_LINK, 0),
+        f"{ns}_people": F.regexp_extract_all(html, F.lit(person), 0),
+        f"{ns}_title": first_inner(html, "i", class_token("b-fight-details__fight-title")),
+        f"{ns}_method": first_inner(html, "i", r'\sstyle\s*=\s*"font-style: normal"'),
+        f"{ns}_items": F.transform(F.regexp_extract_all(para, F.lit(item_pattern), 1), lambda x: strip(html_text(x))),
+    }
+    if stats:
+        parts[f"{ns}_cells"] = F.transform(all_inner(html, "p", class_token("b-fight-details__table-text")), clean_text)
+    return parts
+
+
+def fight_fields(ns: str = "", stats: bool = True) -> dict[str, Column]:
+    """Second projection for fight pages, over the columns of `fight_parts`."""
+    person = PERSON
+    event = F.nullif(F.col(f"{ns}_event"), F.lit(""))
+    people = F.col(f"{ns}_people")
+
+    def person_name(i: int) -> Column:
+        return clean_text(F.regexp_extract(F.get(people, i), person, 2))
+
+    def person_id(i: int) -> Column:
+        return last16(href(F.regexp_extract(F.get(people, i), person, 1)))
+
+    title = F.lower(clean_text(F.col(f"{ns}_title")))
+    division = title
+    for word in ("ufc", "title", "bout"):
+        division = F.replace(division, F.lit(word), F.lit(""))
+
+    def labelled(label: str) -> Column:
+        hit = F.get(F.filter(f"{ns}_items", lambda x: F.lower(x).startswith(label.lower())), 0)
+        return without_label(hit, label, case_insensitive=True)
+
+    fmt = labelled("Time format:")
+    out = {
+        "event_name": clean_text(F.regexp_extract(event, EVENT_LINK, 2)),
+        "event_id": last16(href(F.regexp_extract(event, EVENT_LINK, 1))),
+        "r_name": person_name(0), "r_id": person_id(0),
+        "b_name": person_name(1), "b_id": person_id(1),
+        "division": strip(division),
+        "title_fight": title.contains("title").cast("int"),
+        "method": blank_to_null(clean_text(F.col(f"{ns}_method"))),
+        "finish_round": labelled("Round:").try_cast("int"),
+        "match_time_sec": clock_seconds(labelled("Time:")),
+        "total_rounds": F.when(F.lower(fmt) == "no time limit", F.lit(None).cast("int"))
+                         .otherwise(F.substring(fmt, 1, 1).try_cast("int")),
+        "referee": blank_to_null(labelled("Referee:")),
     }
     if stats:
-        parts["_cells"] = F.transform(all_inner(html, "p", class_token("b-fight-details__table-text")), clean_text)
-
-    def fields():
-        event = F.nullif(F.col("_event"), F.lit(""))
-        people = F.col("_people")
-
-        def person_name(i: int) -> Column:
-            return clean_text(F.regexp_extract(F.get(people, i), person, 2))
-
-        def person_id(i: int) -> Column:
-            return last16(href(F.regexp_extract(F.get(people, i), person, 1)))
-
-        title = F.lower(clean_text(F.col("_title")))
-        division = title
-        for word in ("ufc", "title", "bout"):
-            division = F.replace(division, F.lit(word), F.lit(""))
-
-        def labelled(label: str) -> Column:
-            hit = F.get(F.filter("_items", lambda x: F.lower(x).startswith(label.lower())), 0)
-            return without_label(hit, label, case_insensitive=True)
-
-        fmt = labelled("Time format:")
-        out = {
-            "event_name": clean_text(F.regexp_extract(event, anchor_pattern(class_token("b-link")), 2)),
-            "event_id": last16(href(F.regexp_extract(event, anchor_pattern(class_token("b-link")), 1))),
-            "r_name": person_name(0), "r_id": person_id(0),
-            "b_name": person_name(1), "b_id": person_id(1),
-            "division": strip(division),
-            "title_fight": title.contains("title").cast("int"),
-            "method": blank_to_null(clean_text(F.col("_method"))),
-            "finish_round": labelled("Round:").try_cast("int"),
-            "match_time_sec": clock_seconds(labelled("Time:")),
-            "total_rounds": F.when(F.lower(fmt) == "no time limit", F.lit(None).cast("int"))
-                             .otherwise(F.substring(fmt, 1, 1).try_cast("int")),
-            "referee": blank_to_null(labelled("Referee:")),
-        }
-        if stats:
-            out.update(corner_stats(F.col("_cells")))
-        return out
+        out.update(corner_stats(F.col(f"{ns}_cells")))
+    return out
 
-    return _two_step(df, keep, parts, fields)
+
+def parse_fights(df: DataFrame, keep: list[str], stats: bool = True) -> DataFrame:
+    """Header, outcome and (optionally) the 72 corner statistics of fight pages."""
+    return _two_step(df, keep, fight_parts(F.col("html"), "", stats), lambda: fight_fields("", stats))
 
 
 def corner_stats(cells: Column) -> dict[str, Column]:
@@ -198,47 +214,53 @@ def corner_stats(cells: Column) -> dict[str, Column]:
 
 # ---------------------------------------------------------------- profile pages
 
-def parse_profiles(df: DataFrame, keep: list[str]) -> DataFrame:
-    """Name, nickname, record, body measures and career rates of profile pages."""
-    html = F.col("html")
-    parts = {
-        "_name": first_inner(html, "span", class_token("b-content__title-highlight")),
-        "_nick": first_inner(html, "p", class_token("b-content__Nickname")),
-        "_record": first_inner(html, "span", class_token("b-content__title-record")),
-        "_items": F.transform(all_inner(html, "li", PROFILE_ITEM), html_text),
+def profile_parts(html: Column, ns: str = "") -> dict[str, Column]:
+    """First projection for profile pages."""
+    return {
+        f"{ns}_name": first_inner(html, "span", class_token("b-content__title-highlight")),
+        f"{ns}_nick": first_inner(html, "p", class_token("b-content__Nickname")),
+        f"{ns}_record": first_inner(html, "span", class_token("b-content__title-record")),
+        f"{ns}_items": F.transform(all_inner(html, "li", PROFILE_ITEM), html_text),
     }
 
-    def fields():
-        record = F.split(without_label(clean_text(F.col("_record")), "Record:"), "-")
-
-        def rec(i: int) -> Column:
-            return F.get(F.split(strip(F.get(record, i)), r"\s+"), 0).try_cast("int")
-
-        def item(name: str) -> Column:
-            pos, label = PROFILE_ITEMS[name]
-            return without_label(F.get(F.col("_items"), pos), label)
-
-        h = F.split(strip(F.replace(F.replace(item("height"), F.lit("'"), F.lit("")), F.lit('"'), F.lit(""))), r"\s+")
-        feet, inches = F.get(h, 0).try_cast("int"), F.get(h, 1).try_cast("int")
-        weight = F.replace(item("weight"), F.lit(" lbs"), F.lit("")).try_cast("double")
-        reach = F.replace(item("reach"), F.lit('"'), F.lit("")).try_cast("int")
-        return {
-            "name": blank_to_null(clean_text(F.col("_name"))),
-            "nick_name": blank_to_null(clean_text(F.col("_nick"))),
-            "wins": rec(0), "losses": rec(1), "draws": rec(2),
-            "height": r2((feet * 12 + inches) * F.lit(CM_PER_INCH)),
-            "weight": r2(weight * F.lit(KG_PER_POUND)),
-            "reach": r2(reach * F.lit(CM_PER_INCH)),
-            "stance": blank_to_null(item("stance")),
-            "dob": F.nullif(item("dob"), F.lit("--")),
-            "splm": item("splm").try_cast("double"),
-            "str_acc": to_int(item("str_acc")),
-            "sapm": item("sapm").try_cast("double"),
-            "str_def": to_int(item("str_def")),
-            "td_avg": item("td_avg").try_cast("double"),
-            "td_acc": to_int(item("td_acc")),
-            "td_def": to_int(item("td_def")),
-            "sub_avg": item("sub_avg").try_cast("double"),
-        }
+
+def profile_fields(ns: str = "") -> dict[str, Column]:
+    """Second projection for profile pages, over the columns of `profile_parts`."""
+    record = F.split(without_label(clean_text(F.col(f"{ns}_record")), "Record:"), "-")
+
+    def rec(i: int) -> Column:
+        return F.get(F.split(strip(F.get(record, i)), r"\s+"), 0).try_cast("int")
+
+    def item(name: str) -> Column:
+        pos, label = PROFILE_ITEMS[name]
+        return without_label(F.get(F.col(f"{ns}_items"), pos), label)
+
+    h = F.split(strip(F.replace(F.replace(item("height"), F.lit("'"), F.lit("")), F.lit('"'), F.lit(""))), r"\s+")
+    feet, inches = F.get(h, 0).try_cast("int"), F.get(h, 1).try_cast("int")
+    weight = F.replace(item("weight"), F.lit(" lbs"), F.lit("")).try_cast("double")
+    reach = F.replace(item("reach"), F.lit('"'), F.lit("")).try_cast("int")
+    return {
+        "name": blank_to_null(clean_text(F.col(f"{ns}_name"))),
+        "nick_name": blank_to_null(clean_text(F.col(f"{ns}_nick"))),
+        "wins": rec(0), "losses": rec(1), "draws": rec(2),
+        "height": r2((feet * 12 + inches) * F.lit(CM_PER_INCH)),
+        "weight": r2(weight * F.lit(KG_PER_POUND)),
+        "reach": r2(reach * F.lit(CM_PER_INCH)),
+        "stance": blank_to_null(item("stance")),
+        "dob": F.nullif(item("dob"), F.lit("--")),
+        "splm": item("splm").try_cast("double"),
+        "str_acc": to_int(item("str_acc")),
+        "sapm": item("sapm").try_cast("double"),
+        "str_def": to_int(item("str_def")),
+        "td_avg": item("td_avg").try_cast("double"),
+        "td_acc": to_int(item("td_acc")),
+        "td_def": to_int(item("td_def")),
+        "sub_avg": item("sub_avg").try_cast("double"),
+    }
 
     return _two_step(df, keep, parts, fields)
+
+
+def parse_profiles(df: DataFrame, keep: list[str]) -> DataFrame:
+    """Name, nickname, record, body measures and career rates of profile pages."""
+    return _two_step(df, keep, profile_parts(F.col("html")), profile_fields)

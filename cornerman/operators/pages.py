@@ -118,12 +118,10 @@ class Landed:
         return X.parse_profiles(base, ["page_id", "url", "truncated", "id"])
 
     def materialize(self, path: str) -> "Landed":
-        """Parse every page kind once, write the compact parsed tables under `path`
-        (cutting lineage back to the page bodies) and return views over them."""
-        spark = self.pages.sparkSession
-        for name in PARSED_TABLES:
-            getattr(self, name).write.mode("overwrite").parquet(f"{path}/{name}.parquet")
-        return ParsedLanded(spark, path)
+        """Parse every page once, write the compact parsed table under `path`
+        (cutting lineage back to the page bodies) and return views over it."""
+        parse_all(self.pages).write.mode("overwrite").partitionBy("kind").parquet(path)
+        return ParsedLanded(self.pages.sparkSession, path)
 
     # ------------------------------------------------------------ checks
     @cached_property
@@ -218,43 +216,75 @@ class Landed:
         return self.first_good(self.fight_heads_checked)
 
 
-# Parsed tables a Landed view can be rebuilt from without the page bodies.
-PARSED_TABLES = ["fetches", "listing_pages", "event_pages", "fight_pages", "profile_pages"]
+def parse_all(pages: DataFrame) -> DataFrame:
+    """Every landed row parsed in one pass over the page bodies.
+
+    One row per fetch: kind, outcome and, for usable pages, the fields of its kind
+    in a struct (`links`, `event`, `fight` or `profile`). Each page is read once,
+    whatever mix of kinds a job needs afterwards.
+    """
+    kind, ok, html = F.col("kind"), F.col("ok"), F.col("html")
+    base = pages.select("page_id", "url", page_kind(F.col("url")).alias("kind"), fetch_ok(pages).alias("ok"),
+                        F.when(fetch_ok(pages), is_truncated(F.col("html"))).otherwise(F.lit(False)).alias("truncated"),
+                        F.when(fetch_ok(pages), F.col("html")).alias("html"))
+    keep = ["page_id", "url", "kind", "ok", "truncated"]
+
+    def only(k, e):
+        return F.when(kind == k, e)
+
+    parts = {"links": F.when(kind.isin(*LISTINGS), X.listing_links(html))}
+    parts.update({n: only("event", e) for n, e in X.event_parts(html, "ev").items()})
+    parts.update({n: only("fight", e) for n, e in X.fight_parts(html, "fi").items()})
+    parts.update({n: only("profile", e) for n, e in X.profile_parts(html, "pr").items()})
+    staged = base.select(*keep, *[e.alias(n) for n, e in parts.items()])
+
+    def packed(k, fields):
+        return only(k, F.struct(*[e.alias(n) for n, e in fields.items()])).alias(k)
+
+    return staged.select(*keep, "links", packed("event", X.event_fields("ev")), packed("fight", X.fight_fields("fi")),
+                         packed("profile", X.profile_fields("pr")))
 
 
 class ParsedLanded(Landed):
-    """Landed views over parsed tables written by `Landed.materialize` (or appended
-    batch by batch by the page stream)."""
+    """Landed views over a parsed table written by `Landed.materialize`, or over
+    the parsed batches the page stream appends."""
 
-    def __init__(self, spark, path: str):
+    def __init__(self, spark, path: str, parsed: DataFrame | None = None):
         self.path = path
         self.spark = spark
-        for name in PARSED_TABLES:
-            self.__dict__[name] = spark.read.parquet(f"{path}/{name}.parquet")
         self.pages = None
+        self.parsed = parsed if parsed is not None else spark.read.parquet(path)
+
+    def _rows(self, kind: str) -> DataFrame:
+        return self.parsed.filter((F.col("kind") == kind) & F.col("ok"))
+
+    @cached_property
+    def fetches(self) -> DataFrame:
+        return self.parsed.select("page_id", "url", "kind", "ok", "truncated")
+
+    @cached_property
+    def listing_pages(self) -> DataFrame:
+        return (self.parsed.filter(F.col("kind").isin(*LISTINGS) & F.col("ok"))
+                .select("page_id", "url", "kind", "truncated", "links"))
+
+    @cached_property
+    def event_pages(self) -> DataFrame:
+        return self._rows("event").select("page_id", "url", "truncated", last16(F.col("url")).alias("event_id"),
+                                          "event.*")
+
+    @cached_property
+    def fight_pages(self) -> DataFrame:
+        return self._rows("fight").select("page_id", "url", "truncated", last16(F.col("url")).alias("fight_id"),
+                                          "fight.*")
 
     @cached_property
     def fight_heads(self) -> DataFrame:
-        cols = ["page_id", "url", "truncated"] + schemas.names(schemas.BOUT_HEAD_FIELDS) + \
-            schemas.names(schemas.BOUT_OUTCOME_FIELDS)
-        return self.fight_pages.select(*cols)
-
-
-# Reference SQL (DuckDB) for the page audits.
-PAGE_KINDS_SQL = """
-SELECT CASE WHEN contains(url, '/statistics/events/completed') THEN 'completed_listing'
-            WHEN contains(url, '/statistics/events/upcoming') THEN 'upcoming_listing'
-            WHEN contains(url, '/statistics/fighters') THEN 'fighter_listing'
-            WHEN contains(url, '/event-details/') THEN 'event'
-            WHEN contains(url, '/fight-details/') THEN 'fight'
-            WHEN contains(url, '/fighter-details/') THEN 'profile' ELSE 'other' END AS kind,
-       (http_status = 200 AND html IS NOT NULL) AS ok,
-       count(*)::BIGINT AS fetches, count(DISTINCT url)::BIGINT AS urls
-FROM landed_pages GROUP BY ALL
-"""
+        cols = [c for c in schemas.names(schemas.BOUT_HEAD_FIELDS) + schemas.names(schemas.BOUT_OUTCOME_FIELDS)
+                if c != "fight_id"]
+        return self._rows("fight").select("page_id", "url", "truncated", last16(F.col("url")).alias("fight_id"),
+                                          *[F.col(f"fight.{c}").alias(c) for c in cols])
 
-LATEST_PAGE_FETCHES_SQL = """
-SELECT page_id, url, fetched_at, http_status, html FROM landed_pages
-WHERE http_status = 200 AND html IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY url ORDER BY page_id DESC) = 1
-"""
+    @cached_property
+    def profile_pages(self) -> DataFrame:
+        return self._rows("profile").select("page_id", "url", "truncated", last16(F.col("url")).alias("id"),
+                                            "profile.*")
