@@ -258,8 +258,6 @@ def profile_fields(ns: str = "") -> dict[str, Column]:
         "sub_avg": item("sub_avg").try_cast("double"),
     }
 
-    return _two_step(df, keep, parts, fields)
-
 
 def parse_profiles(df: DataFrame, keep: list[str]) -> DataFrame:
     """Name, nickname, record, body measures and career rates of profile pages."""
