@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from cornerman import schemas
 from cornerman.operators.history import latest_bout_stats, latest_card_bouts, latest_results
+from cornerman.sources.tables import spread
 
 COLLECTIONS = ["fighters", "events", "fights", "upcoming_events", "upcoming_fights"]
 
@@ -101,6 +102,7 @@ def _list_variant(strings: Column) -> Column:
 def upgrade_stored_documents(doc_store: DataFrame) -> DataFrame:
     """Older shapes to the current one: a string badges becomes a list, and in
     events a string fight_id, winner or winner_id becomes a one-element list."""
+    doc_store = spread(doc_store, "collection", "doc_id")
     fields = F.variant_get(F.parse_json(F.col("body")), "$", "map<string,variant>")
 
     def upgrade(k: Column, v: Column) -> Column:
@@ -177,7 +179,7 @@ def stored_badge_tokens(doc_store: DataFrame) -> DataFrame:
     as_list = F.when(kind.startswith("ARRAY"), F.variant_get(v, "$", "array<string>"))
     as_text = F.when(kind == "STRING", F.split(F.variant_get(v, "$", "string"), ","))
     tokens = F.coalesce(as_list, as_text, empty_list())
-    exploded = (doc_store.filter(F.col("collection") == "fighters")
+    exploded = (spread(doc_store.filter(F.col("collection") == "fighters"), "doc_id")
                 .select("doc_id", F.explode(tokens).alias("t"))
                 .select("doc_id", strip(F.col("t")).alias("badge")))
     return exploded.filter(F.col("badge").isNotNull() & (F.col("badge") != ""))

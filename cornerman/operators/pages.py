@@ -15,6 +15,7 @@ from cornerman import schemas
 from cornerman.functions.text import last16
 from cornerman.operators import extract as X
 from cornerman.operators.history import earliest_by_key, latest_by_key
+from cornerman.sources.tables import spread
 
 # Page kind by url path, tested in this order.
 KINDS = [
@@ -65,7 +66,7 @@ class Landed:
     """
 
     def __init__(self, pages: DataFrame):
-        self.pages = pages
+        self.pages = spread(pages, "url")
 
     # ------------------------------------------------------------ parsing
     def _kind(self, kind: str) -> DataFrame:

@@ -6,7 +6,11 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime join
 # choice, partition coalescing and skew splitting) and Arrow for pandas interop.
+# Fight pages and stored fights carry 72 corner statistics; whole-stage code
+# generation stops at 100 output fields by default, and the page parsers run about
+# twice as fast when it covers them.
 JOB_CONF = {
+    "spark.sql.codegen.maxFields": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -24,6 +24,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """A scan spread over at least as many tasks as the cluster runs at once.
+
+    Expensive per-row work (page parsing, JSON documents) runs one task per input
+    split. A large scan already has many splits and is returned as it is, so
+    nothing is shuffled at scale. A scan with fewer splits than the cluster's
+    parallelism (a small table written as one file, a small stream batch) is
+    hash-partitioned on `keys` into the session's shuffle partition count:
+    deterministic if a task is retried, kept apart by adaptive execution (an
+    explicit count is never coalesced), and reused by a later join or window on
+    the same keys.
+    """
+    spark = df.sparkSession
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    parts = max(slots, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(parts, *keys)
+
+
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
