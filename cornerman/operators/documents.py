@@ -185,9 +185,26 @@ def stored_badge_tokens(doc_store: DataFrame) -> DataFrame:
     return exploded.filter(F.col("badge").isNotNull() & (F.col("badge") != ""))
 
 
+def _unknown_badges_sql() -> str:
+    from cornerman.operators.badges import LABELS
+
+    catalogue = ", ".join("'" + label + "'" for label in LABELS)
+    return f"""
+WITH f AS (SELECT doc_id, json_extract(body, '$.badges') AS b FROM doc_store WHERE collection = 'fighters'),
+t AS (SELECT doc_id, trim(unnest(CASE json_type(b) WHEN 'ARRAY' THEN CAST(b AS VARCHAR[])
+                                         WHEN 'VARCHAR' THEN string_split(json_extract_string(b, '$'), ',')
+                                         ELSE [] END)) AS badge FROM f)
+SELECT DISTINCT doc_id, badge FROM t WHERE badge <> '' AND badge NOT IN ({catalogue})
+"""
+
+
 def unknown_badges(doc_store: DataFrame, labels: list[str] | None = None) -> DataFrame:
     """Badge tokens of stored fighter documents outside the catalogue (exact, case-sensitive)."""
     from cornerman.operators.badges import LABELS
 
     known = labels or LABELS
     return stored_badge_tokens(doc_store).filter(~F.col("badge").isin(*known)).distinct()
+
+
+# Reference SQL (DuckDB) for the badge-token audit of stored fighter documents.
+UNKNOWN_BADGES_SQL = _unknown_badges_sql()

@@ -78,6 +78,14 @@ def history_duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+# Reference SQL (DuckDB): per table, group identical rows ignoring seq (nulls and
+# NaNs group together), then count rows and versions per key.
+HISTORY_DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS table_name, {key}::VARCHAR AS key_value, sum(n)::BIGINT AS rows, count(*)::BIGINT AS versions
+FROM (SELECT * EXCLUDE (seq), count(*) AS n FROM {name} GROUP BY ALL)
+GROUP BY {key} HAVING sum(n) >= 2"""
+    for name, (_, key) in schemas.HISTORY.items())
+
 # Date column per history table; tables without one report a null latest date.
 DATE_COLUMNS = {"bout_results": "date", "bout_stats": "date", "card_events": "date"}
 
