@@ -34,8 +34,18 @@ def completed_events(landed: Landed) -> DataFrame:
     return landed.events.filter(~F.col("scheduled"))
 
 
+def stored_event_ids(bout_results: DataFrame) -> DataFrame:
+    """Distinct event ids of stored results.
+
+    An event holds many result rows; reducing them to one per event (partially,
+    before the shuffle the anti join needs anyway) keeps a large event from
+    loading one join task with all its rows.
+    """
+    return bout_results.select("event_id").distinct()
+
+
 def unseen_completed_events(landed: Landed, bout_results: DataFrame) -> DataFrame:
-    return completed_events(landed).join(bout_results.select("event_id"), "event_id", "left_anti")
+    return completed_events(landed).join(stored_event_ids(bout_results), "event_id", "left_anti")
 
 
 def new_results(landed: Landed, bout_results: DataFrame) -> DataFrame:
@@ -78,12 +88,17 @@ def profiles_to_refresh(landed: Landed, profiles: DataFrame, bout_stats: DataFra
     return ids.select("id", F.concat(F.lit(url_prefix), F.col("id")).alias("url"))
 
 
-def merge_profiles(landed: Landed, profiles: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """Stored profiles refreshed from landed profile pages; a landed profile replaces the stored one whole."""
+def refreshed_profiles(landed: Landed, only: DataFrame | None = None) -> DataFrame:
+    """The newest landed profile of each fighter (of `only`, when given), with its page_id as seq."""
     pages = crawl.fighter_profile_pages(landed, keep_page=True).withColumnRenamed("page_id", "seq")
     if only is not None:
         pages = pages.join(only.select("id"), "id", "left_semi")
-    return upsert_latest(latest_profiles(profiles, keep_seq=True), pages, "id")
+    return latest_by_key(pages, "id", order="seq", keep_order=True)
+
+
+def merge_profiles(landed: Landed, profiles: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Stored profiles refreshed from landed profile pages; a landed profile replaces the stored one whole."""
+    return upsert_latest(latest_profiles(profiles, keep_seq=True), refreshed_profiles(landed, only), "id")
 
 
 @dataclass
@@ -92,6 +107,7 @@ class CompletedIngest:
     results: DataFrame
     new_stats: DataFrame
     stats: DataFrame
+    new_profiles: DataFrame
     profiles: DataFrame
     rejects: DataFrame
 
@@ -104,9 +120,10 @@ def ingest_completed(landed: Landed, bout_results: DataFrame, bout_stats: DataFr
     new_stats = new_bout_stats(landed, results, bout_stats)
     stats = latest_bout_stats(bout_stats, keep_seq=True).unionByName(new_stats)
     refresh = profiles_to_refresh(landed, profiles, bout_stats, floor)
-    merged_profiles = merge_profiles(landed, profiles, only=refresh)
+    new_profiles = refreshed_profiles(landed, only=refresh)
+    merged_profiles = upsert_latest(latest_profiles(profiles, keep_seq=True), new_profiles, "id")
     rejects = landed.rejects.unionByName(empty_card_rejects(landed, bout_results)).dropDuplicates(["page_id"])
-    return CompletedIngest(new, results, new_stats, stats, merged_profiles, rejects)
+    return CompletedIngest(new, results, new_stats, stats, new_profiles, merged_profiles, rejects)
 
 
 # ---------------------------------------------------------------- scheduled cards
@@ -202,7 +219,7 @@ def unseen_landed_events(landed: Landed, pages_latest: DataFrame, bout_results:
     up = landed.upcoming_event_ids
     ev = (p.filter(F.col("url").contains("/event-details/"))
           .join(up.withColumnRenamed("event_id", "id"), "id", "left_anti")
-          .join(bout_results.select(F.col("event_id").alias("id")), "id", "left_anti")
+          .join(stored_event_ids(bout_results).withColumnRenamed("event_id", "id"), "id", "left_anti")
           .select(F.lit("event").alias("kind"), "id", "url"))
     fi = (p.filter(F.col("url").contains("/fight-details/"))
           .join(bout_stats.select(F.col("fight_id").alias("id")), "id", "left_anti")

@@ -18,10 +18,13 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a stored table with its declared columns and types."""
-    schema = schemas.TABLES[name]
-    df = spark.read.parquet(table_path(root, name))
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Read a stored table with its declared columns and types.
+
+    The schema is given to the reader, so nothing is inferred from file footers
+    and the plan starts with the declared columns; Parquet's own type widening
+    covers files written with narrower types.
+    """
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

@@ -39,7 +39,7 @@ def test_stream_equals_batch_and_restarts(spark, data_dir, tmp_dir):
     assert rows(H.latest_results(again["bout_results"])) == got
 
     # Replaying the last batch rewrites its own output instead of adding to it.
-    last = max(int(p.split("=")[1]) for p in os.listdir(f"{work}/history") if p.startswith("v="))
+    last = max(stream.committed_batches())
     batch = spark.read.parquet(f"{src}/part-002.parquet")
     stream.process(batch, last)
     assert rows(H.latest_results(stream.final_history()["bout_results"])) == got
