@@ -37,3 +37,16 @@ def test_fight_scan_prunes_columns(spark, data_dir):
     df = career_counts(read_table(spark, root, "bout_stats"), read_table(spark, root, "bout_results"))
     p = plan(df)
     assert "r_landed_head_per" not in p and "referee" not in p
+
+
+def test_spread_leaves_split_scans_and_spreads_single_splits(spark):
+    from cornerman.sources.tables import spread
+
+    slots = spark.sparkContext.defaultParallelism
+    many = spark.range(1000).repartition(slots * 2)
+    assert spread(many, "id") is many
+    one = spark.range(1000).coalesce(1)
+    spread_one = spread(one, "id")
+    assert spread_one.rdd.getNumPartitions() >= slots
+    assert "hashpartitioning(id" in plan(spread_one)
+    assert sorted(r.id for r in spread_one.collect()) == list(range(1000))

@@ -1,6 +1,7 @@
 """The page stream over several files equals one batch ingest, survives a restart
 and a replayed batch."""
 
+import math
 import time
 
 import pyarrow.parquet as pq
@@ -18,7 +19,9 @@ def split_pages(src, dst, parts):
 
 
 def rows(df):
-    return sorted(map(tuple, df.collect()))
+    def norm(v):
+        return "nan" if isinstance(v, float) and math.isnan(v) else v
+    return sorted(tuple(norm(v) for v in r) for r in df.collect())
 
 
 def test_stream_equals_batch_and_restarts(spark, data_dir, tmp_dir):
@@ -34,6 +37,16 @@ def test_stream_equals_batch_and_restarts(spark, data_dir, tmp_dir):
     want = rows(crawl.ingest_completed_events(spark, root, out=f"{tmp_dir}/batch"))
     assert got == want
 
+    # Every other table the stream keeps equals the batch ingest over all pages too.
+    crawl.ingest_upcoming_cards(spark, root, out=f"{tmp_dir}/cards")
+    batch_tables = {"bout_stats": f"{tmp_dir}/batch", "fighter_profiles": f"{tmp_dir}/batch",
+                    "card_events": f"{tmp_dir}/cards", "card_bouts": f"{tmp_dir}/cards"}
+    keys = {"bout_stats": "fight_id", "fighter_profiles": "id", "card_events": "event_id", "card_bouts": "fight_id"}
+    for name, folder in batch_tables.items():
+        batch_rows = spark.read.parquet(f"{folder}/{name}.parquet")
+        stream_rows = H.latest_by_key(hist[name], keys[name], keep_order=True).select(*batch_rows.columns)
+        assert rows(stream_rows) == rows(batch_rows), name
+
     # A restart on the same checkpoint finds nothing new and leaves the tables as they were.
     again = streams.page_stream(spark, root, work, source=src, max_files_per_trigger=1).run()
     assert rows(H.latest_results(again["bout_results"])) == got
