@@ -7,6 +7,7 @@ carry the page_id of the page they came from as their `seq`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -112,15 +113,25 @@ class CompletedIngest:
     rejects: DataFrame
 
 
+# Writes the rows an ingest adds to one history table and returns them read back
+# (stage(rows, table_name) -> DataFrame), so that each set of added rows is
+# computed once, whatever reads it afterwards.
+Stage = Callable[[DataFrame, str], DataFrame]
+
+
+def _staged(stage: Stage | None, df: DataFrame, table: str) -> DataFrame:
+    return df if stage is None else stage(df, table)
+
+
 def ingest_completed(landed: Landed, bout_results: DataFrame, bout_stats: DataFrame,
-                     profiles: DataFrame, floor: int = PROFILE_FLOOR) -> CompletedIngest:
+                     profiles: DataFrame, floor: int = PROFILE_FLOOR, stage: Stage | None = None) -> CompletedIngest:
     """Add new decided fights, their statistics and refreshed profiles to history."""
-    new = new_results(landed, bout_results)
+    new = _staged(stage, new_results(landed, bout_results), "bout_results")
     results = latest_results(bout_results, keep_seq=True).unionByName(new)
-    new_stats = new_bout_stats(landed, results, bout_stats)
+    new_stats = _staged(stage, new_bout_stats(landed, results, bout_stats), "bout_stats")
     stats = latest_bout_stats(bout_stats, keep_seq=True).unionByName(new_stats)
     refresh = profiles_to_refresh(landed, profiles, bout_stats, floor)
-    new_profiles = refreshed_profiles(landed, only=refresh)
+    new_profiles = _staged(stage, refreshed_profiles(landed, only=refresh), "fighter_profiles")
     merged_profiles = upsert_latest(latest_profiles(profiles, keep_seq=True), new_profiles, "id")
     rejects = landed.rejects.unionByName(empty_card_rejects(landed, bout_results)).dropDuplicates(["page_id"])
     return CompletedIngest(new, results, new_stats, stats, new_profiles, merged_profiles, rejects)
@@ -145,14 +156,16 @@ class UpcomingIngest:
     rejects: DataFrame
 
 
-def ingest_upcoming(landed: Landed, card_events: DataFrame, card_bouts: DataFrame) -> UpcomingIngest:
+def ingest_upcoming(landed: Landed, card_events: DataFrame, card_bouts: DataFrame,
+                    stage: Stage | None = None) -> UpcomingIngest:
     """Add newly announced events and their bouts; known events are not revisited."""
     events = landed.events.filter(F.col("scheduled")).join(card_events.select("event_id"), "event_id", "left_anti")
-    new_events = events.select(*_cols(schemas.CARD_EVENT_FIELDS), F.col("page_id").alias("seq"))
+    new_events = _staged(stage, events.select(*_cols(schemas.CARD_EVENT_FIELDS), F.col("page_id").alias("seq")),
+                         "card_events")
     bouts = (scheduled_bouts(events, landed.fight_headers_chosen)
              .join(card_bouts.select("fight_id"), "fight_id", "left_anti"))
-    new_bouts = earliest_by_key(bouts, "fight_id", ["_event_page", "pos"]).select(
-        *_cols(schemas.CARD_BOUT_FIELDS), "seq")
+    new_bouts = _staged(stage, earliest_by_key(bouts, "fight_id", ["_event_page", "pos"]).select(
+        *_cols(schemas.CARD_BOUT_FIELDS), "seq"), "card_bouts")
     merged_events = latest_card_events(card_events, keep_seq=True).unionByName(new_events)
     merged_bouts = latest_card_bouts(card_bouts, keep_seq=True).unionByName(new_bouts)
     return UpcomingIngest(new_events, merged_events, new_bouts, merged_bouts, landed.rejects)

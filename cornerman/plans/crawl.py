@@ -9,7 +9,7 @@ from cornerman.operators import crawl as C, ingest as I, pages as P
 from cornerman.operators.history import latest_card_events, latest_profiles
 from cornerman.plans.common import table
 from cornerman.sources import store
-from cornerman.sources.tables import read_optional, read_table
+from cornerman.sources.tables import read_optional, read_table, stage_in
 
 
 def landed(spark: SparkSession, root: str) -> P.Landed:
@@ -98,7 +98,8 @@ def ingest_completed_tables(spark: SparkSession, pages: DataFrame, hist: dict[st
     Returns False, writing nothing but the rejects, when no new result or statistic arrived.
     """
     parsed = P.Landed(pages).materialize(f"{out}/parsed")
-    res = I.ingest_completed(parsed, hist["bout_results"], hist["bout_stats"], hist["fighter_profiles"])
+    res = I.ingest_completed(parsed, hist["bout_results"], hist["bout_stats"], hist["fighter_profiles"],
+                             stage=stage_in(f"{out}/added"))
     res.rejects.write.mode("overwrite").parquet(f"{out}/rejected_pages.parquet")
     if res.new_results.isEmpty() and res.new_stats.isEmpty():
         return False
@@ -119,7 +120,7 @@ def ingest_completed_events(spark: SparkSession, root: str, out: str | None = No
 
 def ingest_upcoming_tables(spark: SparkSession, pages: DataFrame, hist: dict[str, DataFrame], out: str) -> bool:
     parsed = P.Landed(pages).materialize(f"{out}/parsed")
-    res = I.ingest_upcoming(parsed, hist["card_events"], hist["card_bouts"])
+    res = I.ingest_upcoming(parsed, hist["card_events"], hist["card_bouts"], stage=stage_in(f"{out}/added"))
     res.rejects.write.mode("overwrite").parquet(f"{out}/rejected_pages.parquet")
     if res.new_events.isEmpty() and res.new_bouts.isEmpty():
         return False

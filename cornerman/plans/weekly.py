@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cornerman.operators import ingest as I, pages as P
 from cornerman.plans import publish
 from cornerman.sources import store
-from cornerman.sources.tables import read_optional, read_table
+from cornerman.sources.tables import read_optional, read_table, stage_in
 
 
 def weekly_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -21,8 +21,9 @@ def weekly_refresh(spark: SparkSession, root: str, out: str | None = None) -> Da
     hist = {n: read_optional(spark, root, n) for n in
             ("bout_results", "bout_stats", "fighter_profiles", "card_events", "card_bouts")}
     landed = P.Landed(read_table(spark, root, "landed_pages")).materialize(f"{out}/parsed")
-    done = I.ingest_completed(landed, hist["bout_results"], hist["bout_stats"], hist["fighter_profiles"])
-    cards = I.ingest_upcoming(landed, hist["card_events"], hist["card_bouts"])
+    stage = stage_in(f"{out}/added")
+    done = I.ingest_completed(landed, hist["bout_results"], hist["bout_stats"], hist["fighter_profiles"], stage=stage)
+    cards = I.ingest_upcoming(landed, hist["card_events"], hist["card_bouts"], stage=stage)
     merged = {"bout_results": done.results, "bout_stats": done.stats, "fighter_profiles": done.profiles,
               "card_events": cards.card_events, "card_bouts": cards.card_bouts}
     tables = {}

@@ -99,6 +99,17 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def stage_in(folder: str):
+    """A stage for ingest jobs: added rows of table T are written once to
+    `<folder>/T.parquet`, in the table's declared columns, and read back."""
+    def stage(df: DataFrame, table: str) -> DataFrame:
+        schema = schemas.TABLES[table]
+        path = f"{folder}/{table}.parquet"
+        df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.schema(schema).parquet(path)
+    return stage
+
+
 def write_csv(df: DataFrame, path: str, quote_all: bool = False) -> None:
     """Headed CSV with minimal quoting (or every field quoted).
 
