@@ -37,6 +37,13 @@ def test_stream_equals_batch_and_restarts(spark, data_dir, tmp_dir):
     want = rows(crawl.ingest_completed_events(spark, root, out=f"{tmp_dir}/batch"))
     assert got == want
 
+    # The per-batch audit accounts for every landed page and every added result.
+    audit = stream.batch_audit().collect()
+    assert len(audit) == 3
+    assert sum(r.pages for r in audit) == spark.read.parquet(f"{root}/landed_pages.parquet").count()
+    stored = H.latest_results(spark.read.parquet(f"{root}/bout_results.parquet")).count()
+    assert stored + sum(r.new_results for r in audit) == len(got)
+
     # Every other table the stream keeps equals the batch ingest over all pages too.
     crawl.ingest_upcoming_cards(spark, root, out=f"{tmp_dir}/cards")
     batch_tables = {"bout_stats": f"{tmp_dir}/batch", "fighter_profiles": f"{tmp_dir}/batch",
