@@ -71,16 +71,19 @@ def fight_documents(bout_stats: DataFrame) -> DataFrame:
 
 
 def upcoming_event_documents(card_events: DataFrame) -> DataFrame:
-    """One document per scheduled event with its newest known name, date and place."""
-    rows = card_events.filter(F.col("event_id").isNotNull())
-    g = rows.groupBy("event_id").agg(F.array_sort(F.collect_list(
-        F.struct((-F.col("seq")).alias("k"), "event_name", "date", "location"))).alias("r"))
+    """One document per scheduled event with its newest known name, date and place.
 
+    Each field is the value of the highest-seq version where it is not null: one
+    aggregation, partially applied before the shuffle, so an event with many
+    stored versions never gathers them in one place.
+    """
     def newest(field: str) -> Column:
-        return F.get(F.filter("r", lambda x: x[field].isNotNull()), 0)[field]
+        return F.max_by(F.col(field), F.when(F.col(field).isNotNull(), F.col("seq"))).alias(field)
 
-    return g.select(F.col("event_id").alias("doc_id"), "event_id", newest("event_name").alias("event_name"),
-                    newest("date").alias("date"), newest("location").alias("location"), empty_list().alias("badges"))
+    g = (card_events.filter(F.col("event_id").isNotNull()).groupBy("event_id")
+         .agg(newest("event_name"), newest("date"), newest("location")))
+    return g.select(F.col("event_id").alias("doc_id"), "event_id", "event_name", "date", "location",
+                    empty_list().alias("badges"))
 
 
 def upcoming_fight_documents(card_bouts: DataFrame) -> DataFrame:

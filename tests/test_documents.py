@@ -70,3 +70,13 @@ def test_distribution_and_unknown_tokens(spark):
                                    ("3", "events", json.dumps({"badges": "Nope"}))], STORE_SCHEMA)
     got = sorted((r.doc_id, r.badge) for r in D.unknown_badges(store).collect())
     assert got == [("1", "Other"), ("2", "Night Shift")]
+
+
+def test_upcoming_event_documents_take_newest_non_null_field(spark):
+    rows = spark.createDataFrame(
+        [("e1", "Card A", "May 01, 2027", "Hall", 1), ("e1", "Card B", None, None, 3),
+         ("e1", "Card C", "May 08, 2027", None, 2), ("e2", None, None, None, 5), (None, "Lost", "x", "y", 9)],
+        "event_id string, event_name string, date string, location string, seq long")
+    got = {r.doc_id: (r.event_name, r.date, r.location, r.badges)
+           for r in D.upcoming_event_documents(rows).collect()}
+    assert got == {"e1": ("Card B", "May 08, 2027", "Hall", []), "e2": (None, None, None, [])}
