@@ -48,15 +48,18 @@ def event_documents(bout_results: DataFrame) -> DataFrame:
     """One document per event: first non-null date and location, and aligned
     fight, winner and winner-id lists in seq order (null elements kept)."""
     rows = latest_results(bout_results, keep_seq=True).filter(F.col("event_id").isNotNull())
-    g = rows.groupBy("event_id").agg(F.array_sort(F.collect_list(
-        F.struct("seq", "fight_id", "winner", "winner_id", "date", "location"))).alias("r"))
 
     def first_non_null(field: str) -> Column:
-        return F.get(F.filter("r", lambda x: x[field].isNotNull()), 0)[field]
+        order = F.when(F.col(field).isNotNull(), F.struct("seq", "fight_id"))
+        return F.min_by(F.col(field), order).alias(field)
+
+    # The lists are the document itself; each element carries only what they need.
+    g = rows.groupBy("event_id").agg(
+        F.array_sort(F.collect_list(F.struct("seq", "fight_id", "winner", "winner_id"))).alias("r"),
+        first_non_null("date"), first_non_null("location"))
 
     return g.select(
-        F.col("event_id").alias("doc_id"), "event_id",
-        first_non_null("date").alias("date"), first_non_null("location").alias("location"),
+        F.col("event_id").alias("doc_id"), "event_id", "date", "location",
         F.transform("r", lambda x: x["fight_id"]).alias("fight_id"),
         F.transform("r", lambda x: x["winner"]).alias("winner"),
         F.transform("r", lambda x: x["winner_id"]).alias("winner_id"),
