@@ -305,7 +305,7 @@ FROM landed_pages GROUP BY ALL
 """
 
 LATEST_PAGE_FETCHES_SQL = """
-SELECT page_id, url, fetched_at, http_status, html FROM landed_pages
+SELECT page_id, url, timezone('UTC', fetched_at) AS fetched_at, http_status, html FROM landed_pages
 WHERE http_status = 200 AND html IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY url ORDER BY page_id DESC) = 1
 """
