@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cornerman.llm import decontaminate, mixing, ngram_join, sharding
+from cornerman.llm import chat, decontaminate, language_id, mixing, ngram_join, pii, sharding, vector_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,3 +32,24 @@ def ngram_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often a mix with target source weights takes each document."""
     return mixing.mix(_table(spark, folder, "documents"))
+
+
+def personal_identifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of emails, machine addresses, card and phone numbers in every document."""
+    return pii.find_identifiers(_table(spark, folder, "documents"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with equal labels and a cosine of 0.98 or more."""
+    return vector_dedup.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """All conversations with a legal order of roles, rendered turn by turn."""
+    return chat.format_chats(_table(spark, folder, "conversations"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every crawled page; letters are learned from the labelled documents."""
+    pages = language_id.page_parts(_table(spark, folder, "pages"))
+    return language_id.identify(pages, _table(spark, folder, "documents"), id="page_id", declared="declared", host="host", suffix="suffix")
