@@ -59,6 +59,11 @@ def fight_headers(landed: Landed) -> DataFrame:
     return landed.fight_headers_chosen.select(*schemas.names(schemas.BOUT_HEAD_FIELDS))
 
 
+def fight_corner_stats(landed: Landed) -> DataFrame:
+    """The statistics of both corners, 72 columns, of every landed fight page that has them."""
+    return landed.fights.select("fight_id", *[f"{side}_{name}" for side in ("r", "b") for name in schemas.CORNER_NAMES])
+
+
 def fight_outcomes(landed: Landed) -> DataFrame:
     return (landed.fight_headers_chosen.filter(F.col("method").isNotNull())
             .select("fight_id", *schemas.names(schemas.BOUT_OUTCOME_FIELDS)))

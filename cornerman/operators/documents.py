@@ -126,8 +126,16 @@ def upgrade_stored_documents(doc_store: DataFrame) -> DataFrame:
 
 
 def canonical(body: Column) -> Column:
-    """Canonical JSON text: sorted keys, normalised numbers and spacing."""
-    return F.to_json(F.parse_json(body))
+    """Text that is equal for equal documents: sorted keys, and numbers of fields by value.
+
+    300, 300.0 and 3.0E2 are one number, however the writer spelled it.
+    """
+    def by_value(_: Column, value: Column) -> Column:
+        text = F.to_json(value)
+        return F.when(text.rlike("^-?[0-9]"), text.cast("double").cast("string")).otherwise(text)
+
+    fields = F.variant_get(F.parse_json(body), "$", "map<string,variant>")
+    return F.to_json(F.transform_values(fields, by_value))
 
 
 def document_diff(built: DataFrame, doc_store: DataFrame) -> DataFrame:

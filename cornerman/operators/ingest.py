@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cornerman import schemas
 from cornerman.functions.dates import EPOCH_DEFAULT, parse_date, print_date
@@ -50,13 +50,23 @@ def unseen_completed_events(landed: Landed, bout_results: DataFrame) -> DataFram
 
 
 def new_results(landed: Landed, bout_results: DataFrame) -> DataFrame:
-    """Decided fights of completed events not yet stored; the first card row per fight wins."""
+    """Decided fights of completed events not yet stored; the first card row per fight wins.
+
+    New rows are numbered upwards from the highest stored `seq`, in page and card order.
+    Only one row per event page is numbered globally; the rest is counted within its page.
+    """
     events = unseen_completed_events(landed, bout_results)
     rows = (crawl.card_rows(events).filter((F.col("flag") == "win") & F.col("fight_id").isNotNull())
             .join(bout_results.select("fight_id"), "fight_id", "left_anti"))
     first = earliest_by_key(rows, "fight_id", ["page_id", "pos"])
-    return first.select("event_id", "fight_id", "date", "location", F.col("first_name").alias("winner"),
-                        F.col("first_id").alias("winner_id"), F.col("page_id").alias("seq"))
+    highest = F.coalesce(bout_results.select(F.max("seq")).scalar(), F.lit(0))
+    before = Window.orderBy("page_id").rowsBetween(Window.unboundedPreceding, -1)
+    pages = (first.groupBy("page_id").agg(F.count(F.lit(1)).alias("_rows"))
+             .select("page_id", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")))
+    nth = F.row_number().over(Window.partitionBy("page_id").orderBy("pos", "fight_id"))
+    return (first.withColumn("_nth", nth).join(pages, "page_id")
+            .select("event_id", "fight_id", "date", "location", F.col("first_name").alias("winner"),
+                    F.col("first_id").alias("winner_id"), (highest + F.col("_before") + F.col("_nth")).alias("seq")))
 
 
 def empty_card_rejects(landed: Landed, bout_results: DataFrame) -> DataFrame:
@@ -74,6 +84,13 @@ def new_bout_stats(landed: Landed, results: DataFrame, bout_stats: DataFrame) ->
                          F.col("page_id").alias("seq"))
 
 
+def fighters_of_new_fights(landed: Landed, bout_stats: DataFrame) -> DataFrame:
+    """Both fighters of every landed fight whose statistics are not stored."""
+    new_fights = landed.fight_headers_chosen.join(bout_stats.select("fight_id"), "fight_id", "left_anti")
+    return (new_fights.select(F.explode(F.array("r_id", "b_id")).alias("id"))
+            .filter(F.col("id").isNotNull()).distinct())
+
+
 def profiles_to_refresh(landed: Landed, profiles: DataFrame, bout_stats: DataFrame,
                         floor: int = PROFILE_FLOOR, url_prefix: str = PROFILE_URL) -> DataFrame:
     """All listed fighters while few profiles are stored; otherwise the fighters of new fights.
@@ -82,9 +99,7 @@ def profiles_to_refresh(landed: Landed, profiles: DataFrame, bout_stats: DataFra
     """
     stored = profiles.select(F.count(F.lit(1))).scalar()
     listed = crawl.fighter_links(landed).select("id").filter(stored < F.lit(floor))
-    new_fights = landed.fight_headers_chosen.join(bout_stats.select("fight_id"), "fight_id", "left_anti")
-    in_new = (new_fights.select(F.explode(F.array("r_id", "b_id")).alias("id"))
-              .filter(F.col("id").isNotNull()).filter(stored >= F.lit(floor)))
+    in_new = fighters_of_new_fights(landed, bout_stats).filter(stored >= F.lit(floor))
     ids = listed.unionByName(in_new).distinct()
     return ids.select("id", F.concat(F.lit(url_prefix), F.col("id")).alias("url"))
 
@@ -97,6 +112,17 @@ def refreshed_profiles(landed: Landed, only: DataFrame | None = None) -> DataFra
     return latest_by_key(pages, "id", order="seq", keep_order=True)
 
 
+def new_profiles(landed: Landed, profiles: DataFrame, known_stats: DataFrame) -> DataFrame:
+    """Landed profiles of the fighters of new fights that are not stored yet.
+
+    Rejected profile pages are skipped; among good fetches of a url the first counts.
+    """
+    good = landed.first_good(landed.profiles_checked)
+    due = good.select(*_cols(schemas.PROFILE_FIELDS), F.col("page_id").alias("seq")).join(
+        fighters_of_new_fights(landed, known_stats), "id", "left_semi")
+    return latest_by_key(due, "id", order="seq", keep_order=True).join(profiles.select("id", "seq"), ["id", "seq"], "left_anti")
+
+
 def merge_profiles(landed: Landed, profiles: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Stored profiles refreshed from landed profile pages; a landed profile replaces the stored one whole."""
     return upsert_latest(latest_profiles(profiles, keep_seq=True), refreshed_profiles(landed, only), "id")
@@ -124,17 +150,23 @@ def _staged(stage: Stage | None, df: DataFrame, table: str) -> DataFrame:
 
 
 def ingest_completed(landed: Landed, bout_results: DataFrame, bout_stats: DataFrame,
-                     profiles: DataFrame, floor: int = PROFILE_FLOOR, stage: Stage | None = None) -> CompletedIngest:
-    """Add new decided fights, their statistics and refreshed profiles to history."""
+                     profiles: DataFrame, stage: Stage | None = None,
+                     known_stats: DataFrame | None = None) -> CompletedIngest:
+    """Add new decided fights, their statistics and refreshed profiles to history.
+
+    Fights count as new for the profile refresh unless they are in `known_stats` (by
+    default `bout_stats`). An ingest in batches passes the statistics stored before its
+    first batch, so that a profile which lands after its fight is still taken.
+    """
     new = _staged(stage, new_results(landed, bout_results), "bout_results")
     results = latest_results(bout_results, keep_seq=True).unionByName(new)
     new_stats = _staged(stage, new_bout_stats(landed, results, bout_stats), "bout_stats")
     stats = latest_bout_stats(bout_stats, keep_seq=True).unionByName(new_stats)
-    refresh = profiles_to_refresh(landed, profiles, bout_stats, floor)
-    new_profiles = _staged(stage, refreshed_profiles(landed, only=refresh), "fighter_profiles")
-    merged_profiles = upsert_latest(latest_profiles(profiles, keep_seq=True), new_profiles, "id")
+    known_stats = bout_stats if known_stats is None else known_stats
+    refreshed = _staged(stage, new_profiles(landed, profiles, known_stats), "fighter_profiles")
+    merged_profiles = upsert_latest(latest_profiles(profiles, keep_seq=True), refreshed, "id")
     rejects = landed.rejects.unionByName(empty_card_rejects(landed, bout_results)).dropDuplicates(["page_id"])
-    return CompletedIngest(new, results, new_stats, stats, new_profiles, merged_profiles, rejects)
+    return CompletedIngest(new, results, new_stats, stats, refreshed, merged_profiles, rejects)
 
 
 # ---------------------------------------------------------------- scheduled cards

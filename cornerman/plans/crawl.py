@@ -52,6 +52,10 @@ def fight_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return C.fight_outcomes(landed(spark, root))
 
 
+def fight_corner_stats(spark: SparkSession, root: str) -> DataFrame:
+    return C.fight_corner_stats(landed(spark, root))
+
+
 def fighter_profile_pages(spark: SparkSession, root: str) -> DataFrame:
     return C.fighter_profile_pages(landed(spark, root))
 

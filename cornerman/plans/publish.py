@@ -94,19 +94,15 @@ def orphan_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish(spark: SparkSession, built: DataFrame, doc_store: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
-    """Diff, write the changed documents and the synced store under `out`.
+    """Diff, and write the new and updated documents under `out`, nothing else.
 
-    Returns (summary, synced store). Only new and updated documents are written
-    to `changes`; the synced store keeps every stored document, deleting none.
+    Returns (summary, synced store). The synced store is a view: every stored document,
+    with the written changes in place of their older versions.
     """
-    diff = D.document_diff(built, doc_store)
-    diff.write.mode("overwrite").parquet(f"{out}/diff.parquet")
-    diff = spark.read.parquet(f"{out}/diff.parquet")
-    changes = diff.filter(F.col("status") != "unchanged").select("collection", "doc_id", "body")
-    changes.write.mode("overwrite").partitionBy("collection").json(f"{out}/changes")
-    synced = D.sync_documents(diff, doc_store)
-    synced.write.mode("overwrite").parquet(f"{out}/doc_store.parquet")
-    return D.sync_summary(diff), spark.read.parquet(f"{out}/doc_store.parquet")
+    changed = D.document_diff(built, doc_store).filter(F.col("status") != "unchanged")
+    changed.write.mode("overwrite").parquet(f"{out}/changes.parquet")
+    changed = spark.read.schema(changed.schema).parquet(f"{out}/changes.parquet")
+    return D.sync_summary(changed), D.sync_documents(changed, doc_store)
 
 
 def sync_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

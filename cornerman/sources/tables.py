@@ -117,6 +117,7 @@ def write_csv(df: DataFrame, path: str, quote_all: bool = False) -> None:
     """
     (df.write.mode("overwrite")
        .option("header", True).option("escape", '"').option("quoteAll", quote_all)
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from cornerman import schemas
 from cornerman.operators import documents as D
 from cornerman.operators.badges import badge_distribution
+from cornerman.plans import publish
 
 from rows import result
 
@@ -80,3 +81,24 @@ def test_upcoming_event_documents_take_newest_non_null_field(spark):
     got = {r.doc_id: (r.event_name, r.date, r.location, r.badges)
            for r in D.upcoming_event_documents(rows).collect()}
     assert got == {"e1": ("Card B", "May 08, 2027", "Hall", []), "e2": (None, None, None, [])}
+
+
+def test_numbers_compare_by_value(spark):
+    spellings = [("0.0005", "5.0E-4"), ("10000000", "1.0E7"), ("300", "300.0"), ("0.5", "0.25")]
+    built = spark.createDataFrame([("fighters", str(i), '{"x": %s}' % a) for i, (a, _) in enumerate(spellings)],
+                                  "collection string, doc_id string, body string")
+    store = spark.createDataFrame([(str(i), "fighters", '{"x":%s}' % b) for i, (_, b) in enumerate(spellings)], STORE_SCHEMA)
+    status = {r.doc_id: r.status for r in D.document_diff(built, store).collect()}
+    assert status == {"0": "unchanged", "1": "unchanged", "2": "unchanged", "3": "updated"}
+
+
+def test_second_publish_writes_nothing(spark, tmp_dir):
+    built = spark.createDataFrame([("fighters", "a", '{"x": 1}'), ("events", "b", '{"y": "z"}')],
+                                  "collection string, doc_id string, body string")
+    store = spark.createDataFrame([("c", "fights", '{"w": 2}')], STORE_SCHEMA)
+    first, synced = publish.publish(spark, built, store, f"{tmp_dir}/1")
+    assert sum(r.new_docs for r in first.collect()) == 2
+    second, again = publish.publish(spark, built, synced, f"{tmp_dir}/2")
+    assert sum(r.new_docs + r.updated_docs for r in second.collect()) == 0
+    assert spark.read.schema(built.schema).parquet(f"{tmp_dir}/2/changes.parquet").count() == 0
+    assert {r.doc_id for r in again.collect()} == {"a", "b", "c"}

@@ -31,13 +31,13 @@ def test_duplicate_keys_versions(spark):
 
 def test_csv_round_trip_keeps_ids_and_text(spark, tmp_dir):
     # Made-up rows with awkward text: commas, quotes, newlines, non-ASCII, id-like numbers.
-    rows = [("0123456789012345", "1234567890e12345", "Sep 06, 2025", 'Rio, "Brazil"\nSouth', "Zoë O’Neil", "", 1)]
+    rows = [("0123456789012345", "1234567890e12345", " Sep 06, 2025 \n", 'Rio, "Brazil"\nSouth', "Zoë O’Neil", "", 1)]
     df = spark.createDataFrame(rows, schemas.BOUT_RESULTS).drop("seq")
     write_csv(df, f"{tmp_dir}/r.csv")
     back = read_csv(spark, f"{tmp_dir}/r.csv", all_strings(df.schema)).collect()
     assert back[0].event_id == "0123456789012345" and back[0].fight_id == "1234567890e12345"
     assert back[0].location == 'Rio, "Brazil"\nSouth' and back[0].winner == "Zoë O’Neil"
-    assert back[0].winner_id is None
+    assert back[0].winner_id is None and back[0].date == " Sep 06, 2025 \n"
 
 
 def test_optional_history(spark, data_dir, tmp_dir):

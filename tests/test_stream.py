@@ -6,6 +6,9 @@ import time
 
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
+from cornerman.operators.crawl import card_rows
 from cornerman.plans import crawl, streams
 from cornerman.operators import history as H
 
@@ -41,6 +44,8 @@ def test_stream_equals_batch_and_restarts(spark, data_dir, tmp_dir):
     audit = stream.batch_audit().collect()
     assert len(audit) == 3
     assert sum(r.pages for r in audit) == spark.read.parquet(f"{root}/landed_pages.parquet").count()
+    rejected = spark.read.parquet(f"{tmp_dir}/batch/rejected_pages.parquet").count()
+    assert sum(r.rejected_pages for r in audit) == rejected
     stored = H.latest_results(spark.read.parquet(f"{root}/bout_results.parquet")).count()
     assert stored + sum(r.new_results for r in audit) == len(got)
 
@@ -65,3 +70,26 @@ def test_stream_equals_batch_and_restarts(spark, data_dir, tmp_dir):
     assert rows(H.latest_results(stream.final_history()["bout_results"])) == got
     cards = rows(H.latest_card_events(stream.final_history()["card_events"]))
     assert len(cards) >= len(rows(H.latest_card_events(spark.read.parquet(f"{root}/card_events.parquet"))))
+
+
+def test_new_results_follow_card_order(spark, data_dir, tmp_dir):
+    """New results are numbered in card order, after all stored ones, and no two alike."""
+    root = f"{data_dir}/sf0.001"
+    crawl.ingest_completed_events(spark, root, out=f"{tmp_dir}/run")
+    stored = spark.read.parquet(f"{root}/bout_results.parquet")
+    new = spark.read.parquet(f"{tmp_dir}/run/added/bout_results.parquet")
+    highest = stored.agg({"seq": "max"}).first()[0]
+    assert sorted(r.seq for r in new.collect()) == list(range(highest + 1, highest + 1 + new.count()))
+    card = {(r.event_id, r.fight_id): r.pos for r in card_rows(crawl.landed(spark, root).events).collect()}
+    by_event = {}
+    for r in sorted(new.collect(), key=lambda r: r.seq):
+        by_event.setdefault(r.event_id, []).append(card[r.event_id, r.fight_id])
+    assert all(places == sorted(places) for places in by_event.values())
+
+
+def test_corner_stats_have_every_column(spark, data_dir):
+    found = crawl.fight_corner_stats(spark, f"{data_dir}/sf0.001")
+    assert len(found.columns) == 73 and found.columns[0] == "fight_id"
+    total = found.count()
+    filled = found.select([F.count(c).alias(c) for c in found.columns]).first().asDict()
+    assert total > 0 and all(filled.values())
