@@ -223,8 +223,9 @@ def card_changes(landed: Landed, card_bouts: DataFrame) -> DataFrame:
     lb = latest_by_key(newest_scheduled_bouts(landed), ["_card_event", "fight_id"], order="seq", keep_order=True)
     landed_side = lb.select(F.col("_card_event").alias("k_event"), F.col("fight_id").alias("k_fight"),
                             F.struct(*cols).alias("l"))
+    # A card whose only page cannot be read says nothing about its bouts.
     events = landed.upcoming_event_ids.join(
-        landed.event_pages.select("event_id"), "event_id", "left_semi")
+        landed.events_checked.filter(F.col("reason").isNull()).select("event_id"), "event_id", "left_semi")
     stored = (latest_card_bouts(card_bouts).join(events, "event_id", "left_semi")
               .select(F.col("event_id").alias("k_event"), F.col("fight_id").alias("k_fight"),
                       F.struct(*cols).alias("s")))

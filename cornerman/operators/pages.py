@@ -118,11 +118,14 @@ class Landed:
         base = self._kind("profile").withColumn("id", last16(F.col("url")))
         return X.parse_profiles(base, ["page_id", "url", "truncated", "id"])
 
-    def materialize(self, path: str) -> "Landed":
+    def materialize(self, path: str, stats: bool = True) -> "Landed":
         """Parse every page once, write the compact parsed table under `path`
-        (cutting lineage back to the page bodies) and return views over it."""
-        parse_all(self.pages).write.mode("overwrite").partitionBy("kind").parquet(path)
-        return ParsedLanded(self.pages.sparkSession, path)
+        (cutting lineage back to the page bodies) and return views over it.
+        Without `stats`, fights have their header and outcome only."""
+        parsed = parse_all(self.pages, stats)
+        parsed.write.mode("overwrite").partitionBy("kind").parquet(path)
+        spark = self.pages.sparkSession
+        return ParsedLanded(spark, path, spark.read.schema(parsed.schema).parquet(path))
 
     # ------------------------------------------------------------ checks
     @cached_property
@@ -217,7 +220,7 @@ class Landed:
         return self.first_good(self.fight_heads_checked)
 
 
-def parse_all(pages: DataFrame) -> DataFrame:
+def parse_all(pages: DataFrame, stats: bool = True) -> DataFrame:
     """Every landed row parsed in one pass over the page bodies.
 
     One row per fetch: kind, outcome and, for usable pages, the fields of its kind
@@ -235,14 +238,14 @@ def parse_all(pages: DataFrame) -> DataFrame:
 
     parts = {"links": F.when(kind.isin(*LISTINGS), X.listing_links(html))}
     parts.update({n: only("event", e) for n, e in X.event_parts(html, "ev").items()})
-    parts.update({n: only("fight", e) for n, e in X.fight_parts(html, "fi").items()})
+    parts.update({n: only("fight", e) for n, e in X.fight_parts(html, "fi", stats).items()})
     parts.update({n: only("profile", e) for n, e in X.profile_parts(html, "pr").items()})
     staged = base.select(*keep, *[e.alias(n) for n, e in parts.items()])
 
     def packed(k, fields):
         return only(k, F.struct(*[e.alias(n) for n, e in fields.items()])).alias(k)
 
-    return staged.select(*keep, "links", packed("event", X.event_fields("ev")), packed("fight", X.fight_fields("fi")),
+    return staged.select(*keep, "links", packed("event", X.event_fields("ev")), packed("fight", X.fight_fields("fi", stats)),
                          packed("profile", X.profile_fields("pr")))
 
 

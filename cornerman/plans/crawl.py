@@ -11,11 +11,26 @@ from cornerman.plans.common import table
 from cornerman.sources import store
 from cornerman.sources.tables import read_optional, read_table, stage_in
 
+# What checking a fight page takes: upcoming listings and event pages tell which fights are still to come.
+FIGHT_KINDS = ("upcoming_listing", "event", "fight")
+
 
 def landed(spark: SparkSession, root: str) -> P.Landed:
     return P.Landed(read_table(spark, root, "landed_pages"))
 
 
+def parsed(spark: SparkSession, root: str, kinds: tuple[str, ...] = (), stats: bool = False) -> P.Landed:
+    """Landed pages (of some `kinds`) after one pass over their bodies.
+
+    For jobs that compare several kinds of pages, or one kind with itself: they read
+    the written, compact rows as often as they need.
+    """
+    pages = read_table(spark, root, "landed_pages")
+    if kinds:
+        pages = pages.filter(P.page_kind(F.col("url")).isin(*kinds))
+    return P.Landed(pages).materialize(store.run_dir(spark, "parsed_pages"), stats)
+
+
 def latest_page_fetches(spark: SparkSession, root: str) -> DataFrame:
     return P.latest_page_fetches(read_table(spark, root, "landed_pages"))
 
@@ -45,15 +60,15 @@ def card_links(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fight_headers(spark: SparkSession, root: str) -> DataFrame:
-    return C.fight_headers(landed(spark, root))
+    return C.fight_headers(parsed(spark, root, FIGHT_KINDS))
 
 
 def fight_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    return C.fight_outcomes(landed(spark, root))
+    return C.fight_outcomes(parsed(spark, root, FIGHT_KINDS))
 
 
 def fight_corner_stats(spark: SparkSession, root: str) -> DataFrame:
-    return C.fight_corner_stats(landed(spark, root))
+    return C.fight_corner_stats(parsed(spark, root, FIGHT_KINDS, stats=True))
 
 
 def fighter_profile_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +76,7 @@ def fighter_profile_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reject_bad_pages(spark: SparkSession, root: str) -> DataFrame:
-    return C.reject_bad_pages(landed(spark, root))
+    return C.reject_bad_pages(parsed(spark, root))
 
 
 def events_after_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -144,10 +159,10 @@ def ingest_upcoming_cards(spark: SparkSession, root: str, out: str | None = None
 
 def card_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or store.run_dir(spark, "card_refresh")
-    refreshed = I.card_refresh(landed(spark, root), table(spark, root, "card_bouts"))
+    refreshed = I.card_refresh(parsed(spark, root, FIGHT_KINDS), table(spark, root, "card_bouts"))
     saved = _write(refreshed, f"{out}/card_bouts.parquet")
     return saved.select(*schemas.names(schemas.CARD_BOUT_FIELDS))
 
 
 def card_changes(spark: SparkSession, root: str) -> DataFrame:
-    return I.card_changes(landed(spark, root), table(spark, root, "card_bouts"))
+    return I.card_changes(parsed(spark, root, FIGHT_KINDS), table(spark, root, "card_bouts"))

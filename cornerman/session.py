@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from cornerman.sources.tables import PARSE_TASKS
+
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime join
 # choice, partition coalescing and skew splitting) and Arrow for pandas interop.
 # Fight pages and stored fights carry 72 corner statistics; whole-stage code
@@ -23,7 +25,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "corne
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app)
                .config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-               .config("spark.driver.memory", "8g"))
+               .config("spark.driver.memory", "8g")
+               # Tables on one machine are often single files.
+               .config(PARSE_TASKS, str(cores)))
     for k, v in JOB_CONF.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()

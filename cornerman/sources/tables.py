@@ -12,6 +12,9 @@ from pyspark.errors import AnalysisException
 
 from cornerman import schemas
 
+# Session setting: number of tasks that parse pages and documents; unset, one per input split.
+PARSE_TASKS = "spark.cornerman.parseTasks"
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -28,23 +31,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """A scan spread over at least as many tasks as the cluster runs at once.
+    """Rows dealt by `keys` to as many tasks as the session setting `PARSE_TASKS` names.
 
     Expensive per-row work (page parsing, JSON documents) runs one task per input
-    split. A large scan already has many splits and is returned as it is, so
-    nothing is shuffled at scale. A scan with fewer splits than the cluster's
-    parallelism (a small table written as one file, a small stream batch) is
-    hash-partitioned on `keys` into the session's shuffle partition count:
-    deterministic if a task is retried, kept apart by adaptive execution (an
-    explicit count is never coalesced), and reused by a later join or window on
-    the same keys.
+    split. That suits large tables, so without the setting rows stay where they are
+    and no page body is shuffled. Tables written as one file can set it to get more tasks.
     """
-    spark = df.sparkSession
-    slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    parts = max(slots, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(parts, *keys)
+    tasks = df.sparkSession.conf.get(PARSE_TASKS, None)
+    return df.repartition(int(tasks), *keys) if tasks else df
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:

@@ -4,12 +4,14 @@ pages are set aside with a reason."""
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from cornerman import schemas
 from cornerman.operators import crawl, ingest
-from cornerman.operators.pages import Landed
+from cornerman.operators.pages import Landed, latest_page_fetches
 
 import pages_html as H
+from rows import full_row, profile, result
 
 HOST = H.HOST
 EV1, EV2, UP1 = "aaaaaaaaaaaaaaa1", "aaaaaaaaaaaaaaa2", "bbbbbbbbbbbbbbb1"
@@ -118,3 +120,51 @@ def test_card_links_and_ingest(spark, landed):
                                 spark.createDataFrame([], schemas.CARD_BOUTS))
     assert [(r.fight_id, r.event_id, r.division) for r in up.card_bouts.collect()] == [(F4, UP1, "heavyweight")]
     assert [r.event_id for r in up.card_events.collect()] == [UP1]
+
+
+def test_profiles_to_refresh_depend_on_the_floor(spark, landed):
+    stored = spark.createDataFrame([profile("Z")], schemas.FIGHTER_PROFILES)
+    known = spark.createDataFrame([], schemas.BOUT_STATS)
+    few = ingest.profiles_to_refresh(landed, stored, known, floor=2).collect()
+    assert [(r.id, r.url) for r in few] == [(RED[0], f"{HOST}/fighter-details/{RED[0]}")]
+    many = ingest.profiles_to_refresh(landed, stored, known, floor=1).collect()
+    assert sorted(r.id for r in many) == [RED[0], BLUE[0]]
+
+
+def test_date_gates(spark, landed):
+    stored = spark.createDataFrame([result("old", "A", date="Sep 10, 2025", event_id="old"),
+                                    result("odd", "A", date="Zember 99", event_id="odd")], schemas.BOUT_RESULTS)
+    assert [tuple(r) for r in ingest.events_after_latest(landed, stored).collect()] == [(EV2, "Card Two", "2025/09/13", "Lisbourne")]
+    assert [tuple(r) for r in ingest.late_events(landed, stored).collect()] == [(EV1, "2025/09/06", 4)]
+    known = stored.unionByName(spark.createDataFrame([result(F1, "A", event_id=EV1, date=None)], schemas.BOUT_RESULTS))
+    assert ingest.late_events(landed, known).count() == 0
+
+
+def test_unseen_events_and_fights(spark, landed):
+    results = spark.createDataFrame([result(F1, "A", event_id=EV1)], schemas.BOUT_RESULTS)
+    stats = spark.createDataFrame([full_row(schemas.BOUT_STATS, fight_id=F1)], schemas.BOUT_STATS)
+    got = ingest.unseen_landed_events(landed, latest_page_fetches(landed.pages), results, stats).collect()
+    assert sorted((r.kind, r.id) for r in got) == [("event", EV2), ("fight", F2), ("fight", F4)]
+
+
+def test_card_changes(spark, landed):
+    def bout(fight_id, event_id=UP1, title=0):
+        return full_row(schemas.CARD_BOUTS, event_name="Next", event_id=event_id, fight_id=fight_id, r_name=RED[1], r_id=RED[0],
+                        b_name="Zoë & Co", b_id=BLUE[0], division="heavyweight", title_fight=title, seq=1)
+
+    def changes(pages, *stored):
+        rows = ingest.card_changes(pages, spark.createDataFrame(list(stored), schemas.CARD_BOUTS)).collect()
+        return {(r.event_id, r.fight_id): r.change for r in rows}
+
+    assert changes(landed) == {(UP1, F4): "added"}
+    assert changes(landed, bout(F4), bout("gone"), bout("else", event_id=EV2)) == {(UP1, F4): "same", (UP1, "gone"): "dropped"}
+    assert changes(landed, bout(F4, title=1)) == {(UP1, F4): "changed"}
+    cut = landed.pages.withColumn("html", F.when(F.col("page_id") == 9, F.expr("left(html, length(html) - 20)")).otherwise(F.col("html")))
+    assert changes(Landed(cut), bout(F4)) == {}
+
+
+def test_landed_profiles_replace_stored_ones_whole(spark, landed):
+    stored = spark.createDataFrame([profile(RED[0], wins=99, nick_name="Old", seq=10**6), profile("Z", wins=1)],
+                                   schemas.FIGHTER_PROFILES)
+    got = {r.id: r for r in ingest.merge_profiles(landed, stored).collect()}
+    assert (got[RED[0]].wins, got[RED[0]].nick_name) == (12, None) and got["Z"].wins == 1

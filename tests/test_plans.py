@@ -39,14 +39,27 @@ def test_fight_scan_prunes_columns(spark, data_dir):
     assert "r_landed_head_per" not in p and "referee" not in p
 
 
-def test_spread_leaves_split_scans_and_spreads_single_splits(spark):
-    from cornerman.sources.tables import spread
-
-    slots = spark.sparkContext.defaultParallelism
-    many = spark.range(1000).repartition(slots * 2)
-    assert spread(many, "id") is many
-    one = spark.range(1000).coalesce(1)
-    spread_one = spread(one, "id")
-    assert spread_one.rdd.getNumPartitions() >= slots
-    assert "hashpartitioning(id" in plan(spread_one)
-    assert sorted(r.id for r in spread_one.collect()) == list(range(1000))
+def test_page_bodies_are_read_once(spark, data_dir):
+    """Jobs over several kinds of pages read parsed rows; parsing them is a single scan."""
+    from cornerman.operators.pages import parse_all
+    from cornerman.sources.tables import read_table
+
+    root = f"{data_dir}/sf0.001"
+    for job in (crawl.reject_bad_pages, crawl.card_changes, crawl.fight_headers, crawl.fight_outcomes, crawl.card_refresh):
+        assert "landed_pages" not in plan(job(spark, root)), job.__name__
+    assert plan(parse_all(read_table(spark, root, "landed_pages"))).count("FileScan parquet") == 1
+
+
+def test_tasks_for_parsing_follow_the_setting_alone(spark):
+    from cornerman.sources.tables import PARSE_TASKS, spread
+
+    rows, before = spark.range(1000).coalesce(1), spark.conf.get(PARSE_TASKS)
+    try:
+        spark.conf.set(PARSE_TASKS, "7")
+        dealt = spread(rows, "id")
+        assert dealt.rdd.getNumPartitions() == 7 and "hashpartitioning(id" in plan(dealt)
+        assert sorted(r.id for r in dealt.collect()) == list(range(1000))
+        spark.conf.unset(PARSE_TASKS)
+        assert spread(rows, "id") is rows
+    finally:
+        spark.conf.set(PARSE_TASKS, before)
