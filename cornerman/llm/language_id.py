@@ -6,7 +6,8 @@ which languages the host publishes in. Host priors are smoothed towards those of
 host's address suffix, and these towards those of all texts, so a host with one page
 leans on its neighbours. The counts behind priors are grouped aggregations over all texts.
 
-The letter model is fitted on a sample of labelled texts of bounded size.
+Labels of all labelled texts are counted to find the languages. The letter model is
+fitted on a bounded number of texts of each, so a language may be as rare as it likes.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from cornerman.llm.stages import written
 from cornerman.llm.words import slices
 
-# About this many labelled texts are read for the letter model, and a language needs so many of them.
-SAMPLE_TEXTS = 2000
+# At most about this many texts of a language are read for its letters, and a language needs so many in the whole table.
+SAMPLE_TEXTS = 500
 LEAST_TEXTS = 10
 BUCKETS = 1 << 15
 # Neighbouring triples share letters, so each counts as a part of independent evidence.
@@ -52,19 +53,29 @@ def _triples(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (codes[keep] * np.uint32(2654435761)) >> np.uint32(17), np.concatenate([[0], np.cumsum(keep)])[offsets - offsets[0]]
 
 
+def _count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        names = batch.column("language").dictionary_encode()
+        buckets, bounds = _triples(batch.column("text"))
+        places = np.repeat(names.indices.to_numpy().astype(np.int64), np.diff(bounds)) * BUCKETS + buckets
+        places, counts = np.unique(places, return_counts=True)
+        yield pa.record_batch([names.dictionary.take(pa.array(places // BUCKETS)), pa.array(places % BUCKETS), pa.array(counts)],
+                              ["language", "bucket", "n"])
+
+
 def fit_letters(labelled: DataFrame, id: str, text: str, language: str) -> tuple[list[str], np.ndarray]:
-    """Languages of a bounded sample of labelled texts, and log-probabilities of triples in each."""
-    labelled = labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull())
-    every = labelled.count() // SAMPLE_TEXTS + 1
-    sample = (labelled.where(F.pmod(F.xxhash64(F.col(id)), F.lit(every)) == 0)
-              .select(F.col(text).cast("string").alias("text"), F.col(language).cast("string").alias("language")).toArrow())
-    names = sample.column("language").to_pylist()
-    languages = sorted(n for n in set(names) if names.count(n) >= LEAST_TEXTS)
+    """Languages of all labelled texts, and log-probabilities of triples in a bounded sample of each."""
+    labelled = (labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull())
+                .select(F.col(id).alias("id"), F.col(text).cast("string").alias("text"), F.col(language).cast("string").alias("language")))
+    texts = labelled.groupBy("language").agg(F.count("*").alias("texts")).where(F.col("texts") >= LEAST_TEXTS)
+    sample = (labelled.join(F.broadcast(texts), "language")
+              .where(F.pmod(F.xxhash64("id", "text"), F.floor(F.col("texts") / SAMPLE_TEXTS) + 1) == 0).select("language", "text"))
+    found = (sample.mapInArrow(_count_triples, "language string, bucket long, n long")
+             .groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow())
+    names = found.column("language").to_numpy()
+    languages = sorted(set(names))
     counts = np.full((len(languages), BUCKETS), 0.5)
-    for k, name in enumerate(languages):
-        own = sample.filter(pa.array([n == name for n in names])).column("text")
-        for chunk in own.chunks:
-            counts[k] += np.bincount(_triples(chunk)[0], minlength=BUCKETS)
+    counts[np.searchsorted(languages, names) if languages else [], found.column("bucket").to_numpy()] += found.column("n").to_numpy()
     return languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
