@@ -3,10 +3,10 @@
 Emails, addresses of machines, card and phone numbers that match a strict format are
 seeds. The two words before a seed are a lexical pattern. Patterns and the
 identifier-like strings they precede form a graph: a pattern is worth the share of its
-strings that are believed to be identifiers, and a string is worth its best pattern.
-After a few rounds, patterns that many different seeds support and that are nearly
-always right add strings which the strict formats miss, such as a phone number without
-its country code.
+strings that are seeds or that patterns trusted earlier precede too. A pattern so never
+gains from what it says itself. Patterns that many different seeds support and that are
+nearly always right are trusted and add strings which the strict formats miss, such as a
+phone number without its country code.
 
 Texts are read once; what follows works on the few identifier-like strings.
 """
@@ -106,13 +106,17 @@ def _learned(strings: DataFrame) -> DataFrame:
     graph = written(strings.join(supported, "pattern").groupBy("pattern", "as", "value")
                     .agg(F.max(F.coalesce(F.col("kind") == F.col("as"), F.lit(False))).alias("seed"),
                          F.max(F.col("kind").isNotNull()).alias("known")), "pii-graph")
-    worth = graph.select("pattern", "as", "value", "known", "seed", F.col("seed").cast("double").alias("belief"))
+    trusted, rest = None, graph.withColumn("belief", F.col("seed"))
     for _ in range(ROUNDS):
-        patterns = worth.groupBy("pattern", "as").agg(F.avg("belief").alias("worth"))
-        beliefs = (worth.join(patterns, ["pattern", "as"]).groupBy("value", "as").agg(F.max("worth").alias("best")))
-        worth = written(graph.join(beliefs, ["value", "as"]).withColumn(
-            "belief", F.when(F.col("seed"), 1.0).when(F.col("known"), 0.0).otherwise(F.col("best"))).drop("best"), "pii-worth")
-    trusted = worth.groupBy("pattern", "as").agg(F.avg("belief").alias("worth")).where(F.col("worth") >= TRUSTED)
+        new = written(rest.groupBy("pattern", "as").agg(F.avg(F.col("belief").cast("double")).alias("worth"))
+                      .where(F.col("worth") >= TRUSTED), "pii-trusted")
+        trusted = trusted.unionByName(new) if trusted else new
+        if new.isEmpty():
+            break
+        # Only patterns that are not trusted yet, and so have said nothing, are judged again.
+        said = graph.join(new, ["pattern", "as"]).where("not known").select("value", "as", F.lit(True).alias("said")).distinct()
+        rest = written(rest.join(new, ["pattern", "as"], "left_anti").join(said, ["value", "as"], "left")
+                       .withColumn("belief", F.col("belief") | (~F.col("known") & F.coalesce("said", F.lit(False)))).drop("said"), "pii-beliefs")
     return (strings.where("kind is null").join(trusted, "pattern").groupBy("row", "start", "end")
             .agg(F.max_by("as", F.struct("worth", "as")).alias("kind")))
 

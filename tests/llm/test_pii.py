@@ -46,5 +46,21 @@ def test_context_adds_identifiers_of_other_formats(spark):
     assert spans[30] == "phone:18:29" and not any(spans[i] for i in range(31, 61))
 
 
+def test_context_does_not_vouch_for_itself(spark):
+    # Made-up numbers: under half of the strings after these words are phone numbers.
+    texts = [f"the total is +49 30 12345{i:03d}" for i in range(5)] + [f"the total is {i}77" for i in range(1, 7)]
+    rows = find_identifiers(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), id="id").collect()
+    assert {r.id for r in rows if r.spans} == set(range(5))
+
+
+def test_other_contexts_vouch_for_a_string(spark):
+    # Made-up numbers: "call me" is trusted by its seeds, "or fax" only with the strings that "call me" precedes too.
+    local = ["030 1234567", "030 1234568"]
+    texts = [f"call me +49 30 12345{i:03d}" for i in range(30)] + [f"call me {n}" for n in local]
+    texts += [f"or fax +49 30 99345{i:03d}" for i in range(9)] + [f"or fax {n}" for n in [*local, "030 7654321"]]
+    rows = find_identifiers(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), id="id").collect()
+    assert all(r.spans.startswith("phone:") for r in rows) and len(rows) == len(texts)
+
+
 def test_empty_table(spark):
     assert find_identifiers(spark.createDataFrame([], "doc_id long, text string, row int, email string")).count() == 0
