@@ -1,7 +1,8 @@
 """Personal identifiers in whole texts: fixed formats first, then contexts learned from them.
 
 Emails, addresses of machines, card and phone numbers that match a strict format are
-seeds. The two words before a seed are a lexical pattern. Patterns and the
+seeds. The two words before a seed are a lexical pattern, in which any other string with
+digits is the word 0; at the start of a text, one word is enough. Patterns and the
 identifier-like strings they precede form a graph: a pattern is worth the share of its
 strings that are seeds or that patterns trusted earlier precede too. A pattern so never
 gains from what it says itself. Patterns that many different seeds support and that are
@@ -39,16 +40,17 @@ _SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
 def _places(text: Column, pattern: str) -> Column:
-    """All matches with start and end in characters, and the text between the last match and this one."""
+    """All matches with start and end in characters, and the end of the text before, where earlier matches read 0."""
     regex = F.lit(pattern)
     pairs = F.arrays_zip(F.regexp_extract_all(text, regex, F.lit(0)).alias("value"), F.split(text, pattern, -1).alias("before"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(_SPANS).alias("found"))
 
     def step(done: Column, pair: Column) -> Column:
         first = done["at"] + F.char_length(pair["before"])
         last = first + F.char_length(pair["value"])
-        return F.struct(last.alias("at"), F.array_append(done["found"], F.struct(
-            first.alias("start"), last.alias("end"), pair["value"].alias("value"), pair["before"].alias("before"))).alias("found"))
+        before = F.right(F.rtrim(F.concat(done["before"], pair["before"]), F.lit(" \t\r\n")), F.lit(80))
+        return F.struct(last.alias("at"), F.concat(before, F.lit(" 0")).alias("before"), F.array_append(done["found"], F.struct(
+            first.alias("start"), last.alias("end"), pair["value"].alias("value"), before.alias("before"))).alias("found"))
 
     matched = F.filter(pairs, lambda p: p["value"].isNotNull())
     return F.when(text.rlike(pattern), F.aggregate(matched, start, step, lambda s: s["found"])).otherwise(F.array().cast(_SPANS))
@@ -135,7 +137,7 @@ def find_identifiers(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     likely = F.transform(_places(F.col("text"), LIKELY), lambda m: F.struct(
         m["start"].alias("start"), (m["start"] + F.char_length(F.rtrim(m["value"], F.lit(".,;:!?")))).alias("end"),
         F.rtrim(m["value"], F.lit(".,;:!?")).alias("value"),
-        F.lower(F.regexp_extract(F.right(m["before"], F.lit(80)), r"(\S+\s+\S+)\s+$", 1)).alias("pattern")))
+        F.lower(F.regexp_replace(F.regexp_extract(m["before"], r"((?:\S+\s+)?\S+)\s*$", 1), r"\s+", " ")).alias("pattern")))
     found = written(texts.select("id", *[strict[k].alias(k) for k in KINDS], likely.alias("likely"))
                     .select("id", tagged.alias("base"), "likely", F.monotonically_increasing_id().alias("row")), "pii-strict")
     strings = (found.where(F.size("likely") > 0).select("row", "base", F.explode("likely").alias("s"))

@@ -62,5 +62,13 @@ def test_other_contexts_vouch_for_a_string(spark):
     assert all(r.spans.startswith("phone:") for r in rows) and len(rows) == len(texts)
 
 
+def test_contexts_in_contact_lists(spark):
+    # Made-up numbers: most carry a country code, those of the last list do not.
+    texts = [f"Phone: +49 30 12345{i:03d}\nFax:   +49 30 22345{i:03d}\n+49 30 32345{i:03d}" for i in range(30)]
+    texts += ["Phone: 0171 234567\nFax: 0171 234568\n0171 234569"]
+    rows = find_identifiers(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), id="id").collect()
+    assert {r.id: r.spans for r in rows}[30] == "phone:7:18,phone:24:35,phone:36:47"
+
+
 def test_empty_table(spark):
     assert find_identifiers(spark.createDataFrame([], "doc_id long, text string, row int, email string")).count() == 0
