@@ -9,7 +9,8 @@ distance, and a vector is skipped only if the table distance exceeds the linking
 by more than the vector's own coding error. Centroids and codes are fitted on a bounded
 sample, which decides the speed, not the result.
 
-Copies of a vector are one entry. Lists are split into parts of bounded size.
+Copies of a vector are one entry. The members of a list and the vectors that probe it are
+both dealt to parts of bounded size, and each pair of parts is compared on its own.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ SAMPLE_VECTORS = 8000
 LISTS = 32
 SUBSPACES = 8
 CODES = 64
-# Vectors of a list that one task compares with the list's queries, and queries compared at once.
+# About so many members of a list are compared with so many of its queries in one task, and queries compared at once.
 PART_VECTORS = 2048
+PART_QUERIES = 8192
 QUERY_ROWS = 256
 
 
@@ -121,14 +123,15 @@ def _compare(quantiser: Quantiser, cosine: float, reach: float):
     def compare(block: pa.Table) -> pa.Table:
         units = _units(pa.concat_arrays(block.column("vector").chunks), quantiser.width)
         ids, copies = block.column("id").to_numpy(), block.column("copies").to_numpy()
-        members = np.flatnonzero(block.column("member").to_numpy())
+        members, queries = (np.flatnonzero(block.column(role).to_numpy()) for role in ("member", "query"))
         rest = units - quantiser.centres[block.column("list")[0].as_py()]
         codes, errors = quantiser.encode(rest[members])
         links, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        for start in range(0, len(ids), QUERY_ROWS):
-            maybe = quantiser.distances(rest[start:start + QUERY_ROWS], codes) <= reach + errors + 1e-6
+        for start in range(0, len(queries), QUERY_ROWS):
+            rows = queries[start:start + QUERY_ROWS]
+            maybe = quantiser.distances(rest[rows], codes) <= reach + errors + 1e-6
             query, member = np.nonzero(maybe)
-            query, member = query + start, members[member]
+            query, member = rows[query], members[member]
             close = np.zeros(len(query), bool)
             for at in range(0, len(query), 1 << 16):
                 part = slice(at, at + (1 << 16))
@@ -138,10 +141,32 @@ def _compare(quantiser: Quantiser, cosine: float, reach: float):
             if len(query):
                 links += np.bincount(query, copies[member], minlength=len(ids)).astype(np.int64)
                 labels = _merge(labels, query, member)
-        return pa.table({"a": ids, "b": ids[labels], "links": links})
+        linked = (links > 0) | (labels != np.arange(len(ids)))
+        return pa.table({"a": ids[linked], "b": ids[labels][linked], "links": links[linked]})
     return compare
 
 
+def _blocks(probed: DataFrame) -> DataFrame:
+    """Deal each list to blocks, one for each part of its members and each part of its queries.
+
+    Every vector that probes a list is a query there. It goes to all blocks of its part
+    of the queries; a member also goes to all blocks of its part of the members.
+    """
+    place = ["label", "width", "list"]
+    probed = probed.withColumn("width", F.size("vector"))
+    sizes = (probed.groupBy(*place).agg(F.ceil(F.count_if("member") / PART_VECTORS).cast("int").alias("parts"),
+                                        F.ceil(F.count("*") / PART_QUERIES).cast("int").alias("query_parts")).where("parts > 0"))
+    dealt = (probed.join(sizes, place).withColumn("own", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+             .withColumn("asks", F.pmod(F.xxhash64("id", F.lit("query")), "query_parts").cast("int")))
+    as_query = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.struct(p.alias("part"), F.col("asks").alias("query_part")))
+    as_member = F.transform(F.filter(F.sequence(F.lit(0), F.col("query_parts") - 1), lambda q: F.col("member") & (q != F.col("asks"))),
+                            lambda q: F.struct(F.col("own").alias("part"), q.alias("query_part")))
+    return (dealt.withColumn("block", F.explode(F.concat(as_query, as_member)))
+            .select(*place, "block.part", "block.query_part", "id", "vector", "copies",
+                    (F.col("member") & (F.col("own") == F.col("block.part"))).alias("member"),
+                    (F.col("asks") == F.col("block.query_part")).alias("query")))
+
+
 def near_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embedding", label: str = "label", cosine: float = COSINE) -> DataFrame:
     """Per vector: its id, `n_links`, `component_id` and `kept`.
 
@@ -165,12 +190,7 @@ def near_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embeddin
 
     schema = f"label {distinct.schema['label'].dataType.simpleString()}, vector array<double>, id long, copies long, list int, member boolean"
     probed = written(distinct.mapInArrow(_probe(quantiser, reach), schema), "vector-probes")
-    place = ["label", F.size("vector").alias("width"), "list"]
-    parts = (probed.where("member").groupBy(*place).agg(F.ceil(F.count("*") / PART_VECTORS).cast("int").alias("parts")))
-    dealt = (probed.withColumn("width", F.size("vector")).join(parts, ["label", "width", "list"])
-             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .withColumn("member", F.col("member") & (F.pmod(F.xxhash64("id"), "parts") == F.col("part"))))
-    found = written(dealt.groupBy("label", "width", "list", "part")
+    found = written(_blocks(probed).groupBy("label", "width", "list", "part", "query_part")
                     .applyInArrow(_compare(quantiser, cosine, reach), "a long, b long, links long"), "vector-links")
     links = found.groupBy("a").agg(F.sum("links").alias("links"))
     classes = (distinct.join(links, distinct.id == links.a, "left").join(components(found.where("a <> b")), F.col("id") == F.col("node"), "left")

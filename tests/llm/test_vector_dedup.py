@@ -33,5 +33,27 @@ def test_equals_comparison_of_all_pairs(spark, monkeypatch):
     assert {tuple(r) for r in found.collect()} == brute_force(rows)
 
 
+def test_blocks_are_bounded_and_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "PART_VECTORS", 40)
+    monkeypatch.setattr(vector_dedup, "PART_QUERIES", 60)
+    original = vector_dedup._compare
+
+    def checked(*settings):
+        compare = original(*settings)
+
+        def bounded(block):
+            assert len(block) <= 200, "a block holds the vectors of a whole list"
+            return compare(block)
+        return bounded
+
+    monkeypatch.setattr(vector_dedup, "_compare", checked)
+    rng = np.random.default_rng(3)
+    # One direction and its surroundings: every vector probes nearly every list.
+    vectors = rng.normal(size=16) + rng.normal(size=(600, 16)) * 0.12
+    rows = [(i, [float(np.float32(x)) for x in v], 0) for i, v in enumerate(vectors)]
+    found = vector_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+    assert {tuple(r) for r in found.collect()} == brute_force(rows)
+
+
 def test_empty_table(spark):
     assert vector_dedup.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int, list int")).count() == 0
