@@ -25,8 +25,8 @@ TRACKING = r"(?:utm_[a-z]+|gclid|fbclid|ref)"
 def canonical_url(url: Column) -> Column:
     """Scheme and host in lower case without www and default port; no fragment or tracking parameters."""
     bare = F.regexp_replace(F.trim(url), r"#.*$", "")
-    bare = F.regexp_replace(bare, rf"(?i)([?&]){TRACKING}=[^&]*(?:&|$)", "$1")
-    bare = F.regexp_replace(F.regexp_replace(bare, rf"(?i)([?&]){TRACKING}=[^&]*(?:&|$)", "$1"), r"[?&]+$", "")
+    # Neighbouring parameters are one match: each needs the separator before it.
+    bare = F.regexp_replace(F.regexp_replace(bare, rf"(?i)([?&])(?:{TRACKING}=[^&]*(?:&|$))++", "$1"), r"[?&]+$", "")
     host = F.lower(F.regexp_extract(bare, r"^[A-Za-z]+://([^/?]*)", 1))
     host = F.regexp_replace(F.regexp_replace(host, r":(80|443)$", ""), r"^www\.", "")
     rest = F.regexp_extract(bare, r"^[A-Za-z]+://[^/?]*(.*)$", 1)
