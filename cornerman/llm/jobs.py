@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cornerman.llm import chat, decontaminate, language_id, mixing, ngram_join, pii, sharding, vector_dedup
+from cornerman.llm import (chat, decontaminate, language_id, mixing, ngram_join, pii, sharding, suffix_tree, vector_codes as codes,
+                           vector_dedup, whitening)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +54,19 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every crawled page; letters are learned from the labelled documents."""
     pages = language_id.page_parts(_table(spark, folder, "pages"))
     return language_id.identify(pages, _table(spark, folder, "documents"), id="page_id", declared="declared", host="host", suffix="suffix")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of all texts; a seventh of the documents is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return suffix_tree.score_texts(_table(spark, folder, "documents"), held_out)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-part codes of all embeddings and what they lose."""
+    return codes.compress(_table(spark, folder, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight leading whitened components of all embeddings."""
+    return whitening.whiten(_table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
