@@ -125,6 +125,35 @@ def upgrade_stored_documents(doc_store: DataFrame) -> DataFrame:
     return doc_store.select("collection", "doc_id", upgraded.alias("body"))
 
 
+def restored_results(doc_store: DataFrame) -> DataFrame:
+    """Result rows read back from published event documents, one per listed fight.
+
+    `pos` is the fight's place in its document. Winners come from the same place of their
+    lists; a list that is null, missing or too short gives none.
+    """
+    fields = F.from_json("body", "fight_id array<string>, winner array<string>, winner_id array<string>, date string, location string")
+    events = (upgrade_stored_documents(doc_store.filter(F.col("collection") == "events"))
+              .select(F.col("doc_id").alias("event_id"), fields.alias("event")))
+    return (events.select("event_id", "event", F.posexplode("event.fight_id").alias("pos", "fight_id"))
+            .select("event_id", "pos", "fight_id", "event.date", "event.location", F.get("event.winner", F.col("pos")).alias("winner"),
+                    F.get("event.winner_id", F.col("pos")).alias("winner_id")))
+
+
+def _listed(field: str) -> str:
+    """DuckDB: an event field as a list of strings; older documents hold a plain string."""
+    path = f"json_extract(body, '$.{field}')"
+    return (f"CASE json_type({path}) WHEN 'ARRAY' THEN CAST({path} AS VARCHAR[]) "
+            f"WHEN 'VARCHAR' THEN CASE WHEN {path} ->> '$' = '' THEN [] ELSE [{path} ->> '$'] END END")
+
+
+RESTORED_RESULTS_SQL = f"""
+WITH events AS (SELECT doc_id, body ->> '$.date' AS date, body ->> '$.location' AS location, {_listed('fight_id')} AS fights,
+                       {_listed('winner')} AS winners, {_listed('winner_id')} AS ids FROM doc_store WHERE collection = 'events')
+SELECT doc_id AS event_id, (pos - 1)::INTEGER AS pos, fights[pos] AS fight_id, date, location, winners[pos] AS winner, ids[pos] AS winner_id
+FROM (SELECT *, unnest(range(1, len(fights) + 1)) AS pos FROM events)
+"""
+
+
 def canonical(body: Column) -> Column:
     """Text that is equal for equal documents: sorted keys, and numbers of fields by value.
 

@@ -119,3 +119,11 @@ def publish_collections(spark: SparkSession, root: str, out: str | None = None)
 
 def unknown_badges(spark: SparkSession, root: str) -> DataFrame:
     return D.unknown_badges(read_table(spark, root, "doc_store"))
+
+
+def restore_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebuild the result history from published event documents, write it and read it back."""
+    restored = D.restored_results(read_table(spark, root, "doc_store"))
+    path = f"{out or store.run_dir(spark, 'restore_results')}/restored_results.parquet"
+    restored.write.mode("overwrite").parquet(path)
+    return spark.read.schema(restored.schema).parquet(path)
