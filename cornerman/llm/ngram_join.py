@@ -5,20 +5,16 @@ blocks, and bounds that follow from set sizes discard documents and pairs before
 their overlaps are counted:
 
 1. Documents with equal sets are one row of the matrix, whatever their number.
-2. A quarter of the columns is read first. An n-gram that one set alone has
-   overlaps with nothing, and a set may have only 15% of such n-grams if it is to
-   reach a similarity of 0.85. Most documents end here.
-3. Rows that are left meet when they may still reach the bound: two sets that
-   differ in at most k n-grams agree on one of k + 1 parts of the n-gram space.
-4. Rows that meet form blocks. Inside a block, overlaps are counted row by row
-   against the rows not reached yet, so a family of near copies costs about as much
+2. An n-gram that one set alone has overlaps with nothing, and a set may have only 15%
+   of such n-grams if it is to reach a similarity of 0.85. A quarter of the columns is
+   enough to discard most documents; the others are judged again by all columns.
+3. Two sets that reach the bound share one of their rarest n-grams: of 100, one of the
+   first 16 in any order that is the same for all sets. Rare ones come first, so a
+   passage that many documents quote brings only those together that hold little else.
+4. Rows that share such an n-gram form blocks. Inside a block, overlaps are counted row
+   by row against the rows not reached yet, so a family of near copies costs about as much
    as its n-grams, not its pairs. A family too large for one task is dealt out as
    pairs of tiles.
-
-Parts that hold no n-gram of either set say nothing and are left out, which could
-lose a pair only if every part on which two sets agree were such a part: for sets of
-128 n-grams, where this is used from, the chance is below 1e-9 at the threshold.
-Smaller sets meet by their lowest n-grams, which loses nothing.
 """
 
 from __future__ import annotations
@@ -36,12 +32,12 @@ from cornerman.llm.words import SPACED, mixed, slices, word_codes
 
 WIDTH = 4
 PERCENT = 85
-# From this set size on, documents meet by parts of the n-gram space.
-PARTS_FROM = 128
 # N-grams in one tile of a large block: 8 bytes each, two tiles a task.
 TILE_GRAMS = 1 << 21
 # Columns read first: n-grams whose code is below this.
 FIRST_COLUMNS = np.uint64(1 << 62)
+# How rare an n-gram is follows from a table of counters: one for each value of its first 20 bits.
+COUNTER_BITS = 20
 
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
@@ -83,39 +79,44 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
                               ["id", "n_shingles", "code", "first"])
 
 
-def _part_classes(percent: int, largest: int) -> list[int]:
-    """Smallest set size of each class; a set's partners lie in its own class or one beside it."""
-    starts = [PARTS_FROM]
-    while starts[-1] <= largest:
-        starts.append(starts[-1] * 100 // percent + 1)
-    return starts
-
-
-def meeting_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Codes of which two sets share at least one if their similarity reaches `percent`."""
-    size, keys = len(grams), []
-    if size < PARTS_FROM:
-        keys.append(grams[:size * (100 - percent) // 100 + 1])
-    starts = _part_classes(percent, size * 100 // percent + 1)
-    for k in range(len(starts) - 1):
-        # Class k serves the pairs whose larger set lies in it.
-        if size < starts[k + 1] and size * 100 >= percent * starts[k]:
-            largest = starts[k + 1] - 1
-            parts = (100 - percent) * 2 * largest // (100 + percent) + 1
-            part = mixed(grams + np.uint64(k + 1)) % np.uint64(parts)
-            order = np.argsort(part, kind="stable")
-            part = part[order]
-            begins = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-            sums = np.add.reduceat(mixed(grams[order] ^ _FACTOR), begins)
-            keys.append(mixed(sums + part[begins] * _FACTOR + np.uint64(k + 1)))
-    return np.concatenate(keys)
-
-
-def _rows(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        grams = list(gram_sets(batch.column("text"), width))
-        yield pa.record_batch([batch.column("id"), _lists(grams), _lists([meeting_keys(g, percent) for g in grams])],
-                              ["id", "grams", "keys"])
+        yield pa.record_batch([batch.column("id"), _lists(list(gram_sets(batch.column("text"), width)))], ["id", "grams"])
+
+
+def _counter(grams: np.ndarray) -> np.ndarray:
+    return (grams.view(np.uint64) >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(1 << COUNTER_BITS, np.int64)
+    for batch in batches:
+        total += np.bincount(_counter(batch.column("grams").flatten().to_numpy()), minlength=len(total))
+    used = np.flatnonzero(total)
+    yield pa.record_batch([pa.array(used), pa.array(total[used])], ["counter", "times"])
+
+
+def rarest(grams: np.ndarray, counters: np.ndarray, percent: int) -> np.ndarray:
+    """N-grams of which two sets share at least one if their similarity reaches `percent`."""
+    order = np.lexsort((grams, counters[_counter(grams)]))
+    return grams[order[:len(grams) * (100 - percent) // 100 + 1]]
+
+
+def _meeting_keys(rows: DataFrame, percent: int) -> DataFrame:
+    """Rows (id, key): the rarest n-grams of each set. The counters have a fixed size, so every task gets them all."""
+    found = rows.select("grams").mapInArrow(_tally, "counter long, times long").groupBy("counter").agg(F.sum("times").alias("times")).toArrow()
+    counters = np.zeros(1 << COUNTER_BITS, np.int64)
+    counters[found.column("counter").to_numpy()] = found.column("times").to_numpy()
+    shared = rows.sparkSession.sparkContext.broadcast(counters)
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("grams")
+            ends, grams = lists.offsets.to_numpy() - lists.offsets[0].as_py(), lists.flatten().to_numpy()
+            found = [rarest(grams[start:end], shared.value, percent) for start, end in zip(ends[:-1], ends[1:])]
+            yield pa.record_batch([pa.array(np.repeat(batch.column("id").to_numpy(), [len(f) for f in found])),
+                                   pa.array(np.concatenate([grams[:0], *found]))], ["id", "key"])
+    return rows.mapInArrow(keys, "id long, key long")
 
 
 def linked_rows(grams: np.ndarray, ends: np.ndarray, percent: int) -> np.ndarray:
@@ -177,6 +178,13 @@ def _blocks(rows: DataFrame, met: DataFrame) -> DataFrame:
                     "id", "grams"))
 
 
+def _alone(sets: DataFrame, name: str, grams: str) -> DataFrame:
+    """Per set, named by a column, how many of its n-grams no other set has."""
+    return (sets.select(name, F.explode(grams).alias("gram"))
+            .groupBy("gram").agg(F.min(name).alias(name), F.max(name).alias("last"))
+            .where(F.col(name) == F.col("last")).groupBy(name).agg(F.count("*").alias("alone")))
+
+
 def ngram_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", width: int = WIDTH,
                      percent: int = PERCENT) -> DataFrame:
     """Per document: its id, `n_shingles` and `component_id`, the smallest id that links reach.
@@ -190,15 +198,15 @@ def ngram_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wi
     described = written(narrow.mapInArrow(partial(_describe, width=width),
                                           "id long, n_shingles long, code long, first array<long>"), "shingle-sets")
     sets = (described.where("n_shingles > 0").groupBy("code", "n_shingles").agg(F.min("id").alias("id")))
-    alone = (described.select("code", F.explode("first").alias("gram"))
-             .groupBy("gram").agg(F.min("code").alias("code"), F.max("code").alias("last"))
-             .where("code = last").groupBy("code").agg(F.count("*").alias("alone")))
-    left = (sets.join(alone, "code", "left")
-            .where(100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("n_shingles")).select("id"))
-    rows = written(narrow.join(left, "id", "left_semi").dropDuplicates(["id"])
-                   .mapInArrow(partial(_rows, width=width, percent=percent),
-                               "id long, grams array<long>, keys array<long>"), "shingle-rows")
-    keys = rows.select("id", F.explode("keys").alias("key"))
+    may_link = 100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("size")
+    maybe = (sets.join(_alone(described, "code", "first"), "code", "left").withColumn("size", F.col("n_shingles"))
+             .where(may_link).select("id"))
+    rows = written(narrow.join(maybe, "id", "left_semi").dropDuplicates(["id"])
+                   .mapInArrow(partial(_rows, width=width), "id long, grams array<long>"), "shingle-rows")
+    left = (rows.select("id", F.size("grams").alias("size")).join(_alone(rows, "id", "grams"), "id", "left")
+            .where(may_link).select("id"))
+    rows = written(rows.join(left, "id", "left_semi"), "shingle-rows")
+    keys = written(_meeting_keys(rows, percent), "shingle-keys")
     hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     met = components(keys.join(hubs, "key").select(F.col("id").alias("a"), F.col("hub").alias("b")))
     links = (_blocks(rows, met).groupBy("family", "low", "high")
