@@ -21,9 +21,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from cornerman.llm.stages import written
 from cornerman.llm.words import slices
 
-# At most about this many texts of a language are read for its letters, and a language needs so many in the whole table.
+# At most about this many texts of a language are read for its letters.
 SAMPLE_TEXTS = 500
-LEAST_TEXTS = 10
 BUCKETS = 1 << 15
 # Neighbouring triples share letters, so each counts as a part of independent evidence.
 WEIGHT = 0.1
@@ -67,7 +66,7 @@ def fit_letters(labelled: DataFrame, id: str, text: str, language: str) -> tuple
     """Languages of all labelled texts, and log-probabilities of triples in a bounded sample of each."""
     labelled = (labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull())
                 .select(F.col(id).alias("id"), F.col(text).cast("string").alias("text"), F.col(language).cast("string").alias("language")))
-    texts = labelled.groupBy("language").agg(F.count("*").alias("texts")).where(F.col("texts") >= LEAST_TEXTS)
+    texts = labelled.groupBy("language").agg(F.count("*").alias("texts"))
     sample = (labelled.join(F.broadcast(texts), "language")
               .where(F.pmod(F.xxhash64("id", "text"), F.floor(F.col("texts") / SAMPLE_TEXTS) + 1) == 0).select("language", "text"))
     found = (sample.mapInArrow(_count_triples, "language string, bucket long, n long")

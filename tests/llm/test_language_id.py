@@ -29,12 +29,12 @@ def test_held_out_texts_and_texts_of_no_language(spark):
 
 def test_rare_language_of_a_large_table(spark):
     rng = random.Random(2)
-    # Made-up words in another script: 30 of 9,030 texts.
-    rare = [(i, " ".join("".join(rng.choices(["при", "ска", "ого", "ть", "ен"], k=2)) for _ in range(40)), "ru", "ru.example") for i in range(30)]
+    # Made-up words in another script: 3 of 9,003 texts.
+    rare = [(i, " ".join("".join(rng.choices(["при", "ска", "ого", "ть", "ен"], k=2)) for _ in range(40)), "ru", "ru.example") for i in range(3)]
     common = [(100 + i, prose(rng, "en", 20), "en", "en.example") for i in range(9000)]
     train = spark.createDataFrame(rare + common, "doc_id long, text string, lang string, source string")
     found = identify(train.where("doc_id < 200"), train).collect()
-    assert all(r.language == r.text_language == ("ru" if r.doc_id < 30 else "en") for r in found) and len(found) == 130
+    assert all(r.language == r.text_language == ("ru" if r.doc_id < 3 else "en") for r in found) and len(found) == 103
 
 
 def test_host_decides_where_letters_do_not(spark):
