@@ -6,8 +6,8 @@ their overlaps are counted:
 
 1. Documents with equal sets are one row of the matrix, whatever their number.
 2. An n-gram that one set alone has overlaps with nothing, and a set may have only 15%
-   of such n-grams if it is to reach a similarity of 0.85. A quarter of the columns is
-   enough to discard most documents; the others are judged again by all columns.
+   of such n-grams if it is to reach a similarity of 0.85. Columns are read quarter by
+   quarter, each for the documents left only: the first one discards most.
 3. Two sets that reach the bound share one of their rarest n-grams: of 100, one of the
    first 16 in any order that is the same for all sets. Rare ones come first, so a
    passage that many documents quote brings only those together that hold little else.
@@ -34,7 +34,8 @@ WIDTH = 4
 PERCENT = 85
 # N-grams in one tile of a large block: 8 bytes each, two tiles a task.
 TILE_GRAMS = 1 << 21
-# Columns read first: n-grams whose code is below this.
+# Columns are read in four parts, by the first two bits of an n-gram; those of the first part are below this.
+PARTS = 4
 FIRST_COLUMNS = np.uint64(1 << 62)
 # How rare an n-gram is follows from a table of counters: one for each value of its first 20 bits.
 COUNTER_BITS = 20
@@ -178,11 +179,16 @@ def _blocks(rows: DataFrame, met: DataFrame) -> DataFrame:
                     "id", "grams"))
 
 
-def _alone(sets: DataFrame, name: str, grams: str) -> DataFrame:
-    """Per set, named by a column, how many of its n-grams no other set has."""
-    return (sets.select(name, F.explode(grams).alias("gram"))
-            .groupBy("gram").agg(F.min(name).alias(name), F.max(name).alias("last"))
-            .where(F.col(name) == F.col("last")).groupBy(name).agg(F.count("*").alias("alone")))
+def _alone(grams: DataFrame) -> DataFrame:
+    """Per set in (set, gram), how many of its n-grams no other set has."""
+    return (grams.groupBy("gram").agg(F.min("set").alias("set"), F.max("set").alias("last"))
+            .where(F.col("set") == F.col("last")).groupBy("set").agg(F.count("*").alias("alone_here")))
+
+
+def _may_link(sets: DataFrame, alone: DataFrame, percent: int) -> DataFrame:
+    """Sets (set, size, alone) that may still reach the bound with what else is alone. Written, so their number decides how they are joined."""
+    return written(sets.join(alone, "set", "left").withColumn("alone", F.col("alone") + F.coalesce("alone_here", F.lit(0))).drop("alone_here")
+                   .where(100 * F.col("alone") <= (100 - percent) * F.col("size")), "shingle-left")
 
 
 def ngram_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", width: int = WIDTH,
@@ -198,14 +204,16 @@ def ngram_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wi
     described = written(narrow.mapInArrow(partial(_describe, width=width),
                                           "id long, n_shingles long, code long, first array<long>"), "shingle-sets")
     sets = (described.where("n_shingles > 0").groupBy("code", "n_shingles").agg(F.min("id").alias("id")))
-    may_link = 100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("size")
-    maybe = (sets.join(_alone(described, "code", "first"), "code", "left").withColumn("size", F.col("n_shingles"))
-             .where(may_link).select("id"))
-    rows = written(narrow.join(maybe, "id", "left_semi").dropDuplicates(["id"])
+    left = _may_link(sets.select(F.col("code").alias("set"), F.col("n_shingles").alias("size"), "id", F.lit(0).alias("alone")),
+                     _alone(described.select(F.col("code").alias("set"), F.explode("first").alias("gram"))), percent)
+    left = left.select(F.col("id").alias("set"), "size", "alone")
+    rows = written(narrow.join(left, F.col("id") == F.col("set"), "left_semi").dropDuplicates(["id"])
                    .mapInArrow(partial(_rows, width=width), "id long, grams array<long>"), "shingle-rows")
-    left = (rows.select("id", F.size("grams").alias("size")).join(_alone(rows, "id", "grams"), "id", "left")
-            .where(may_link).select("id"))
-    rows = written(rows.join(left, "id", "left_semi"), "shingle-rows")
+    for part in range(1, PARTS):
+        here = F.filter("grams", lambda g: F.shiftrightunsigned(g, 62) == part)
+        left = _may_link(left, _alone(rows.join(left, F.col("id") == F.col("set"), "left_semi")
+                                      .select(F.col("id").alias("set"), F.explode(here).alias("gram"))), percent)
+    rows = written(rows.join(left, F.col("id") == F.col("set"), "left_semi"), "shingle-rows")
     keys = written(_meeting_keys(rows, percent), "shingle-keys")
     hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     met = components(keys.join(hubs, "key").select(F.col("id").alias("a"), F.col("hub").alias("b")))
