@@ -14,7 +14,7 @@ import pyarrow as pa
 
 # Bytes of text that are worked on at once: memory stays bounded for any table.
 BLOCK_BYTES = 1 << 21
-BATCH_BYTES = 1 << 23
+BATCH_BYTES = 1 << 21
 
 _STEP = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
