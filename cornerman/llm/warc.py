@@ -19,7 +19,7 @@ from cornerman.llm.stages import written
 KEPT_HEADERS = ("connection", "content-encoding", "content-length", "content-range", "content-type", "keep-alive",
                 "proxy-authenticate", "te", "trailer", "transfer-encoding", "upgrade")
 # Query parameters that do not change the page.
-TRACKING = r"(?:utm_[a-z]+|gclid|fbclid|ref)"
+TRACKING = r"(?:utm_[a-z]+|gclid|fbclid)"
 
 
 def canonical_url(url: Column) -> Column:
@@ -48,16 +48,17 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     (a validator that both have agrees), 'unchecked' (they share no validator), 'changed'
     (validators differ, nothing merged), 'missing' (no earlier response). The entity tag
     decides before the modification date. Of responses at the same time the highest id counts. Revisits
-    without address or time are missing.
+    without address or time are missing. Repeated rows each get their result.
     """
     headers = _lowered(F.coalesce("headers", F.create_map().cast("map<string,string>")))
     rows = written(records.where(F.col("kind").isin("response", "revisit"))
-                   .select("record_id", "kind", canonical_url(F.col("url")).alias("address"), F.unix_micros("captured_at").alias("at"), headers.alias("headers"))
+                   .select("record_id", "kind", canonical_url(F.col("url")).alias("address"), F.unix_micros("captured_at").alias("at"), headers.alias("headers"),
+                           F.monotonically_increasing_id().alias("row"))
                    .withColumn("day", F.floor(F.col("at") / 86_400_000_000)), "warc-records")
     tag = F.regexp_replace(F.col("headers")["etag"], "^W/", "")
-    found = F.when(F.col("kind") == "response", F.struct("at", "record_id", tag.alias("tag"), F.col("headers")["last-modified"].alias("modified")))
+    found = F.when(F.col("kind") == "response", F.struct("at", "record_id", "row", tag.alias("tag"), F.col("headers")["last-modified"].alias("modified")))
     narrow = rows.where("address is not null and at is not null").select(
-        "record_id", "kind", "address", "at", "day", tag.alias("tag"), F.col("headers")["last-modified"].alias("modified"), found.alias("response"))
+        "row", "kind", "address", "at", "day", tag.alias("tag"), F.col("headers")["last-modified"].alias("modified"), found.alias("response"))
     days = narrow.groupBy("address", "day").agg(F.max("response").alias("latest"))
     earlier_days = Window.partitionBy("address").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     carried = days.select("address", "day", F.max("latest").over(earlier_days).alias("carried"))
@@ -65,12 +66,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     matched = (narrow.withColumn("today", F.max("response").over(before)).where("kind = 'revisit'")
                .join(carried, ["address", "day"]).withColumn("match", F.coalesce("today", "carried")))
     same = F.coalesce(F.col("tag") == F.col("match.tag"), F.col("modified") == F.col("match.modified"))
-    judged = matched.select("record_id", F.col("match.record_id").alias("resolved_id"),
+    judged = matched.select("row", F.col("match.record_id").alias("resolved_id"), F.col("match.row").alias("resolved_row"),
                             F.when(F.col("match").isNull(), "missing").when(same, "resolved").when(~same, "changed").otherwise("unchecked").alias("outcome"))
-    stored = rows.where("kind = 'response'").select(F.col("record_id").alias("resolved_id"), F.col("headers").alias("stored"))
+    stored = rows.where("kind = 'response'").select(F.col("row").alias("resolved_row"), F.col("headers").alias("stored"))
     update = F.map_filter("headers", lambda k, v: ~k.isin(*KEPT_HEADERS))
     merged = F.map_concat(F.map_filter("stored", lambda k, v: ~F.array_contains(F.map_keys(update), k)), update)
-    return (rows.where("kind = 'revisit'").select("record_id", "address", "headers").join(judged, "record_id", "left")
-            .join(stored, "resolved_id", "left")
+    return (rows.where("kind = 'revisit'").select("row", "record_id", "address", "headers").join(judged, "row", "left")
+            .join(stored, "resolved_row", "left")
             .select("record_id", "address", "resolved_id", F.coalesce("outcome", F.lit("missing")).alias("outcome"),
                     F.when(F.col("outcome").isin("resolved", "unchecked"), merged).alias("headers")))
