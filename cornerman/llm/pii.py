@@ -22,7 +22,7 @@ KINDS = ("email", "ip", "card", "phone")
 
 # Strict formats. Look-behinds and possessive repeats make each text position a start at most once.
 FORMATS = {
-    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     # A run of digits with single blanks or hyphens between, taken whole.
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){12,18}+(?![\x20-]?[0-9])",
@@ -36,24 +36,51 @@ MIN_SEEDS = 5
 TRUSTED = 0.9
 ROUNDS = 3
 
-_SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
+# Running sums are formed in pieces of so many matches, so that time grows in proportion to their number.
+PIECE = 256
+# Characters before a string that usually hold the two words of its context.
+NEAR = 80
+
+
+def _sums_before(sizes: Column) -> Column:
+    """For each number of an array, the sum of all before it."""
+    def running(numbers: Column, start: Column) -> Column:
+        first = F.struct(start.alias("sum"), F.array().cast("array<int>").alias("sums"))
+        return F.aggregate(numbers, first, lambda done, n: F.struct(
+            (done["sum"] + n).alias("sum"), F.array_append(done["sums"], done["sum"]).alias("sums")), lambda done: done["sums"])
+
+    pieces = F.transform(F.sequence(F.lit(1), F.greatest(F.size(sizes), F.lit(1)), F.lit(PIECE)), lambda at: F.slice(sizes, at, F.lit(PIECE)))
+    starts = running(F.transform(pieces, lambda p: F.aggregate(p, F.lit(0), lambda s, n: s + n)), F.lit(0))
+    return F.flatten(F.zip_with(pieces, starts, running))
 
 
 def _places(text: Column, pattern: str) -> Column:
-    """All matches with start and end in characters, and the end of the text before, where earlier matches read 0."""
-    regex = F.lit(pattern)
-    pairs = F.arrays_zip(F.regexp_extract_all(text, regex, F.lit(0)).alias("value"), F.split(text, pattern, -1).alias("before"))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(_SPANS).alias("found"))
+    """All matches with start and end in characters."""
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values))
+    passed = F.zip_with(values, between, lambda value, before: F.char_length(value) + F.char_length(before))
+    starts = F.zip_with(_sums_before(passed), between, lambda at, before: at + F.char_length(before))
+    found = F.zip_with(starts, values, lambda start, value: F.struct(start.alias("start"), (start + F.char_length(value)).alias("end"), value.alias("value")))
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
+
+
+def _last_words(text: Column) -> Column:
+    """The last two words, in lower case with one blank between."""
+    return F.lower(F.substring_index(F.trim(F.regexp_replace(text, r"\s++", " ")), " ", -2))
+
 
-    def step(done: Column, pair: Column) -> Column:
-        first = done["at"] + F.char_length(pair["before"])
-        last = first + F.char_length(pair["value"])
-        before = F.right(F.rtrim(F.concat(done["before"], pair["before"]), F.lit(" \t\r\n")), F.lit(80))
-        return F.struct(last.alias("at"), F.concat(before, F.lit(" 0")).alias("before"), F.array_append(done["found"], F.struct(
-            first.alias("start"), last.alias("end"), pair["value"].alias("value"), before.alias("before"))).alias("found"))
+def _contexts(text: Column, pattern: str) -> Column:
+    """Per match, the two words before it; each earlier match is the word 0."""
+    between = F.split(text, pattern, -1)
 
-    matched = F.filter(pairs, lambda p: p["value"].isNotNull())
-    return F.when(text.rlike(pattern), F.aggregate(matched, start, step, lambda s: s["found"])).otherwise(F.array().cast(_SPANS))
+    def context(before: Column, nth: Column) -> Column:
+        # Two matches back, at most, lie within two words.
+        earlier = F.when(nth > 0, F.concat(F.when(nth > 1, "0 ").otherwise(""), F.get(between, nth - 1), F.lit(" 0 "))).otherwise("")
+        whole = F.concat(earlier, before)
+        near = F.right(whole, F.lit(NEAR))
+        # A third word shows that the last two are whole.
+        return F.when(near.rlike(r"\S\s+\S+\s+\S+\s*$"), _last_words(near)).otherwise(_last_words(whole))
+    return F.transform(between, context)
 
 
 def _digits(value: Column) -> Column:
@@ -134,10 +161,12 @@ def find_identifiers(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     texts = docs.select(F.col(id).alias("id"), body.alias("text"))
     strict = strict_spans(F.col("text"))
     tagged = F.concat(*[F.transform(F.col(kind), _with_kind(nth, kind)) for nth, kind in enumerate(KINDS)])
-    likely = F.transform(_places(F.col("text"), LIKELY), lambda m: F.struct(
+    likely = F.zip_with(_places(F.col("text"), LIKELY), _contexts(F.col("text"), LIKELY), lambda m, before: F.struct(
         m["start"].alias("start"), (m["start"] + F.char_length(F.rtrim(m["value"], F.lit(".,;:!?")))).alias("end"),
         F.rtrim(m["value"], F.lit(".,;:!?")).alias("value"),
-        F.lower(F.regexp_replace(F.regexp_extract(m["before"], r"((?:\S+\s+)?\S+)\s*$", 1), r"\s+", " ")).alias("pattern")))
+        before.alias("pattern")))
+    # The text after the last match has no match of its own.
+    likely = F.filter(likely, lambda s: s["start"].isNotNull())
     found = written(texts.select("id", *[strict[k].alias(k) for k in KINDS], likely.alias("likely"))
                     .select("id", tagged.alias("base"), "likely", F.monotonically_increasing_id().alias("row")), "pii-strict")
     strings = (found.where(F.size("likely") > 0).select("row", "base", F.explode("likely").alias("s"))

@@ -72,3 +72,12 @@ def test_contexts_in_contact_lists(spark):
 
 def test_empty_table(spark):
     assert find_identifiers(spark.createDataFrame([], "doc_id long, text string, row int, email string")).count() == 0
+
+
+def test_texts_with_very_many_labels_and_numbers(spark):
+    # Made-up text: a domain of 100,000 labels, and 50,000 numbers in one text.
+    domain = "a@b" + ".c" * 100_000
+    numbers = " and ".join(f"id {n}" for n in range(50_000))
+    rows = [(1, f"x {domain} y"), (2, f"{numbers} +49 30 1234567")]
+    found = {r.id: r.spans for r in find_identifiers(spark.createDataFrame(rows, "id long, text string"), id="id").collect()}
+    assert found == {1: f"email:2:{2 + len(domain)}", 2: f"phone:{len(numbers) + 1}:{len(numbers) + 15}"}
