@@ -6,8 +6,8 @@ their overlaps are counted:
 
 1. Documents with equal sets are one row of the matrix, whatever their number.
 2. An n-gram that one set alone has overlaps with nothing, and a set may have only 15%
-   of such n-grams if it is to reach a similarity of 0.85. Columns are read quarter by
-   quarter, each for the documents left only: the first one discards most.
+   of such n-grams if it is to reach a similarity of 0.85. A quarter of the columns is
+   enough to discard most documents; the others are judged again by all columns.
 3. Two sets that reach the bound share one of their rarest n-grams: of 100, one of the
    first 16 in any order that is the same for all sets. Rare ones come first, so a
    passage that many documents quote brings only those together that hold little else.
@@ -34,11 +34,12 @@ WIDTH = 4
 PERCENT = 85
 # N-grams in one tile of a large block: 8 bytes each, two tiles a task.
 TILE_GRAMS = 1 << 21
-# Columns are read in four parts, by the first two bits of an n-gram; those of the first part are below this.
-PARTS = 4
+# Columns read first: n-grams whose code is below this, a quarter.
 FIRST_COLUMNS = np.uint64(1 << 62)
 # How rare an n-gram is follows from a table of counters: one for each value of its first 20 bits.
 COUNTER_BITS = 20
+# Up to so many ids are broadcast: about 50 MB.
+BROADCAST_IDS = 2_000_000
 
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
@@ -191,6 +192,12 @@ def _may_link(sets: DataFrame, alone: DataFrame, percent: int) -> DataFrame:
                    .where(100 * F.col("alone") <= (100 - percent) * F.col("size")), "shingle-left")
 
 
+def _ids(sets: DataFrame) -> DataFrame:
+    """Ids of sets for a join with their texts: every task gets them while they are few, else both sides are shuffled."""
+    ids = sets.select(F.col("set").alias("id"))
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def ngram_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", width: int = WIDTH,
                      percent: int = PERCENT) -> DataFrame:
     """Per document: its id, `n_shingles` and `component_id`, the smallest id that links reach.
@@ -207,13 +214,11 @@ def ngram_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wi
     left = _may_link(sets.select(F.col("code").alias("set"), F.col("n_shingles").alias("size"), "id", F.lit(0).alias("alone")),
                      _alone(described.select(F.col("code").alias("set"), F.explode("first").alias("gram"))), percent)
     left = left.select(F.col("id").alias("set"), "size", "alone")
-    rows = written(narrow.join(left, F.col("id") == F.col("set"), "left_semi").dropDuplicates(["id"])
+    rows = written(narrow.join(_ids(left), "id", "left_semi").dropDuplicates(["id"])
                    .mapInArrow(partial(_rows, width=width), "id long, grams array<long>"), "shingle-rows")
-    for part in range(1, PARTS):
-        here = F.filter("grams", lambda g: F.shiftrightunsigned(g, 62) == part)
-        left = _may_link(left, _alone(rows.join(left, F.col("id") == F.col("set"), "left_semi")
-                                      .select(F.col("id").alias("set"), F.explode(here).alias("gram"))), percent)
-    rows = written(rows.join(left, F.col("id") == F.col("set"), "left_semi"), "shingle-rows")
+    others = F.filter("grams", lambda g: F.shiftrightunsigned(g, 62) > 0)
+    left = _may_link(left, _alone(rows.select(F.col("id").alias("set"), F.explode(others).alias("gram"))), percent)
+    rows = written(rows.join(_ids(left), "id", "left_semi"), "shingle-rows")
     keys = written(_meeting_keys(rows, percent), "shingle-keys")
     hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     met = components(keys.join(hubs, "key").select(F.col("id").alias("a"), F.col("hub").alias("b")))
