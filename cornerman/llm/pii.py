@@ -49,19 +49,14 @@ def _sums_before(sizes: Column) -> Column:
         return F.aggregate(numbers, first, lambda done, n: F.struct(
             (done["sum"] + n).alias("sum"), F.array_append(done["sums"], done["sum"]).alias("sums")), lambda done: done["sums"])
 
-    pieces = F.transform(F.sequence(F.lit(1), F.greatest(F.size(sizes), F.lit(1)), F.lit(PIECE)), lambda at: F.slice(sizes, at, F.lit(PIECE)))
-    starts = running(F.transform(pieces, lambda p: F.aggregate(p, F.lit(0), lambda s, n: s + n)), F.lit(0))
-    return F.flatten(F.zip_with(pieces, starts, running))
+    def joined(pieces: Column) -> Column:
+        starts = running(F.transform(pieces, lambda p: F.aggregate(p, F.lit(0), lambda s, n: s + n)), F.lit(0))
+        return F.flatten(F.zip_with(pieces, starts, running))
 
+    def cut(numbers: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(numbers), F.lit(1)), F.lit(PIECE)), lambda at: F.slice(numbers, at, F.lit(PIECE)))
 
-def _places(text: Column, pattern: str) -> Column:
-    """All matches with start and end in characters."""
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values))
-    passed = F.zip_with(values, between, lambda value, before: F.char_length(value) + F.char_length(before))
-    starts = F.zip_with(_sums_before(passed), between, lambda at, before: at + F.char_length(before))
-    found = F.zip_with(starts, values, lambda start, value: F.struct(start.alias("start"), (start + F.char_length(value)).alias("end"), value.alias("value")))
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
+    return F.get(F.transform(F.transform(F.array(sizes), cut), joined), F.lit(0))
 
 
 def _last_words(text: Column) -> Column:
@@ -69,18 +64,31 @@ def _last_words(text: Column) -> Column:
     return F.lower(F.substring_index(F.trim(F.regexp_replace(text, r"\s++", " ")), " ", -2))
 
 
-def _contexts(text: Column, pattern: str) -> Column:
-    """Per match, the two words before it; each earlier match is the word 0."""
-    between = F.split(text, pattern, -1)
+def _context(between: Column, nth: Column) -> Column:
+    """The two words before a match, given the texts between matches; each earlier match is the word 0."""
+    # Two matches back, at most, lie within two words.
+    earlier = F.when(nth > 0, F.concat(F.when(nth > 1, "0 ").otherwise(""), F.get(between, nth - 1), F.lit(" 0 "))).otherwise("")
+    whole = F.concat(earlier, F.get(between, nth))
+    near = F.right(whole, F.lit(NEAR))
+    # A third word shows that the last two are whole.
+    return F.when(near.rlike(r"\S\s+\S+\s+\S+\s*$"), _last_words(near)).otherwise(_last_words(whole))
 
-    def context(before: Column, nth: Column) -> Column:
-        # Two matches back, at most, lie within two words.
-        earlier = F.when(nth > 0, F.concat(F.when(nth > 1, "0 ").otherwise(""), F.get(between, nth - 1), F.lit(" 0 "))).otherwise("")
-        whole = F.concat(earlier, before)
-        near = F.right(whole, F.lit(NEAR))
-        # A third word shows that the last two are whole.
-        return F.when(near.rlike(r"\S\s+\S+\s+\S+\s*$"), _last_words(near)).otherwise(_last_words(whole))
-    return F.transform(between, context)
+
+def _places(text: Column, pattern: str, contexts: bool = False) -> Column:
+    """All matches with start and end in characters; with `contexts`, also the two words before each."""
+    def places(m: Column) -> Column:
+        passed = F.zip_with(m["values"], m["between"], lambda value, before: F.char_length(value) + F.char_length(before))
+        starts = F.zip_with(_sums_before(F.slice(passed, F.lit(1), F.size(m["values"]))), m["values"], lambda at, value: F.struct(
+            at.alias("at"), value.alias("value")))
+        return F.transform(starts, lambda s, nth: F.struct(
+            (s["at"] + F.char_length(F.get(m["between"], nth))).alias("start"),
+            (s["at"] + F.char_length(F.get(m["between"], nth)) + F.char_length(s["value"])).alias("end"), s["value"].alias("value"),
+            *([_context(m["between"], nth).alias("pattern")] if contexts else [])))
+
+    # As an array's only element, what the expressions find is computed once and then only referred to.
+    matches = F.array(F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values"), F.split(text, pattern, -1).alias("between")))
+    kind = f"array<struct<start:int,end:int,value:string{',pattern:string' if contexts else ''}>>"
+    return F.when(text.rlike(pattern), F.get(F.transform(matches, places), F.lit(0))).otherwise(F.array().cast(kind))
 
 
 def _digits(value: Column) -> Column:
@@ -161,12 +169,10 @@ def find_identifiers(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     texts = docs.select(F.col(id).alias("id"), body.alias("text"))
     strict = strict_spans(F.col("text"))
     tagged = F.concat(*[F.transform(F.col(kind), _with_kind(nth, kind)) for nth, kind in enumerate(KINDS)])
-    likely = F.zip_with(_places(F.col("text"), LIKELY), _contexts(F.col("text"), LIKELY), lambda m, before: F.struct(
+    likely = F.transform(_places(F.col("text"), LIKELY, contexts=True), lambda m: F.struct(
         m["start"].alias("start"), (m["start"] + F.char_length(F.rtrim(m["value"], F.lit(".,;:!?")))).alias("end"),
         F.rtrim(m["value"], F.lit(".,;:!?")).alias("value"),
-        before.alias("pattern")))
-    # The text after the last match has no match of its own.
-    likely = F.filter(likely, lambda s: s["start"].isNotNull())
+        m["pattern"].alias("pattern")))
     found = written(texts.select("id", *[strict[k].alias(k) for k in KINDS], likely.alias("likely"))
                     .select("id", tagged.alias("base"), "likely", F.monotonically_increasing_id().alias("row")), "pii-strict")
     strings = (found.where(F.size("likely") > 0).select("row", "base", F.explode("likely").alias("s"))
