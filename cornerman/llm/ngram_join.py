@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from cornerman.llm.components import components
-from cornerman.llm.stages import written
+from cornerman.llm.stages import broadcast_few, written
 from cornerman.llm.words import SPACED, mixed, slices, word_codes
 
 WIDTH = 4
@@ -38,8 +38,6 @@ TILE_GRAMS = 1 << 21
 FIRST_COLUMNS = np.uint64(1 << 62)
 # How rare an n-gram is follows from a table of counters: one for each value of its first 20 bits.
 COUNTER_BITS = 20
-# Up to so many ids are broadcast: about 50 MB.
-BROADCAST_IDS = 2_000_000
 
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
@@ -192,12 +190,6 @@ def _may_link(sets: DataFrame, alone: DataFrame, percent: int) -> DataFrame:
                    .where(100 * F.col("alone") <= (100 - percent) * F.col("size")), "shingle-left")
 
 
-def _ids(sets: DataFrame) -> DataFrame:
-    """Ids of sets for a join with their texts: every task gets them while they are few, else both sides are shuffled."""
-    ids = sets.select(F.col("set").alias("id"))
-    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-
-
 def ngram_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", width: int = WIDTH,
                      percent: int = PERCENT) -> DataFrame:
     """Per document: its id, `n_shingles` and `component_id`, the smallest id that links reach.
@@ -214,11 +206,11 @@ def ngram_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wi
     left = _may_link(sets.select(F.col("code").alias("set"), F.col("n_shingles").alias("size"), "id", F.lit(0).alias("alone")),
                      _alone(described.select(F.col("code").alias("set"), F.explode("first").alias("gram"))), percent)
     left = left.select(F.col("id").alias("set"), "size", "alone")
-    rows = written(narrow.join(_ids(left), "id", "left_semi").dropDuplicates(["id"])
+    rows = written(narrow.join(broadcast_few(left.select(F.col("set").alias("id"))), "id", "left_semi").dropDuplicates(["id"])
                    .mapInArrow(partial(_rows, width=width), "id long, grams array<long>"), "shingle-rows")
     others = F.filter("grams", lambda g: F.shiftrightunsigned(g, 62) > 0)
     left = _may_link(left, _alone(rows.select(F.col("id").alias("set"), F.explode(others).alias("gram"))), percent)
-    rows = written(rows.join(_ids(left), "id", "left_semi"), "shingle-rows")
+    rows = written(rows.join(broadcast_few(left.select(F.col("set").alias("id"))), "id", "left_semi"), "shingle-rows")
     keys = written(_meeting_keys(rows, percent), "shingle-keys")
     hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     met = components(keys.join(hubs, "key").select(F.col("id").alias("a"), F.col("hub").alias("b")))

@@ -1,14 +1,22 @@
-"""Cutting long jobs: intermediate rows are written to the cluster's shared folder."""
+"""Cutting long jobs: intermediate rows are written to the cluster's shared folder, and few of them may be broadcast."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from cornerman.sources.store import run_dir
 
+# Up to so many narrow rows are broadcast: about 50 MB.
+BROADCAST_ROWS = 2_000_000
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write the rows once and read them back, so a lost executor costs no recomputation."""
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_few(rows: DataFrame) -> DataFrame:
+    """Narrow rows for a join with texts: every task gets them while they are few, else both sides are shuffled."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
