@@ -8,8 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from cornerman import schemas
 from cornerman.functions.dates import parse_date, print_date
-from cornerman.operators.history import PARSE_DATE_SQL, latest_bout_stats, latest_card_bouts, latest_profiles, latest_results
+from cornerman.operators import metrics as M
+from cornerman.operators.history import (FIGHT_DATES_ATTACHED_SQL, PARSE_DATE_SQL, fight_dates_attached, latest_bout_stats, latest_card_bouts,
+                                         latest_profiles, latest_results)
 from cornerman.operators.metrics import FIGHTER_BOUT_ROWS_SQL
 
 
@@ -83,6 +86,55 @@ def common_opponents(card_bouts: DataFrame, bout_stats: DataFrame, bout_results:
         F.col("b.fights").alias("b_fights"), F.col("b.wins").alias("b_wins"))
 
 
+def prefight_metrics(bout_stats: DataFrame, bout_results: DataFrame) -> DataFrame:
+    """All career metrics of a fighter as they stood before each fight.
+
+    Only fights of earlier days count. Before the first one all metrics are 0; undated fights
+    count for none and get nulls.
+    """
+    dates = fight_dates_attached(bout_stats, bout_results).select("fight_id", "date")
+    rows = M.bout_rows(M.metric_fights(bout_stats, bout_results)).where("id is not null").join(dates, "fight_id", "left")
+    pace = F.sum("pace").alias("pace_sum"), F.sum(F.col("pace") * F.col("pace")).alias("pace_squares")
+    days = M.career_sums(rows.where("date is not null"), ("id", "date"), pace).drop("pace_sd")
+    before = Window.partitionBy("id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    sums = days.select("id", "date", *[F.sum(c).over(before).alias(c) for c in days.columns if c not in ("id", "date")])
+    mean = F.col("pace_sum") / F.col("n")
+    spread = F.sqrt(F.greatest(F.lit(0.0), F.col("pace_squares") / F.col("n") - mean * mean))
+    columns, fields = M.career_columns(), schemas.DEFENSE_METRICS + schemas.OFFENSE_METRICS
+    standing = sums.withColumn("pace_sd", spread).select("id", "date", *[
+        F.when(F.col("n").isNull(), F.lit(0)).otherwise(columns[name]).cast(kind).alias(name) for name, kind in fields])
+    return (rows.select("fight_id", "corner", "id", "date", "won").join(standing, ["id", "date"], "left")
+            .select("fight_id", "corner", "id", "date", "won", *schemas.names(fields)))
+
+
+STANDING_METRICS = M.RATE_COLUMNS + M.FINISH_COLUMNS + M.DEFENSE_COLUMNS
+
+
+def fighter_divisions(bout_stats: DataFrame, bout_results: DataFrame) -> DataFrame:
+    """The division of each fighter's latest fight that has one; undated fights come before all others."""
+    dates = fight_dates_attached(bout_stats, bout_results).select("fight_id", F.col("date").alias("day"))
+    fights = latest_bout_stats(bout_stats, keep_seq=True).where("division is not null").join(dates, "fight_id")
+    return (fights.select(F.explode(F.array("r_id", "b_id")).alias("id"), "division", "day", "seq").where("id is not null")
+            .groupBy("id").agg(F.max_by("division", F.struct("day", "seq")).alias("division")))
+
+
+def division_standings(bout_stats: DataFrame, bout_results: DataFrame) -> DataFrame:
+    """Per fighter and career metric: its value and the share of the division's others with a lower one.
+
+    Fighters are counted per value first. Metrics are rounded, so the ranking of a division
+    goes over its values, not its fighters.
+    """
+    metrics = M.career_metrics(bout_stats, bout_results, STANDING_METRICS).join(fighter_divisions(bout_stats, bout_results), "id")
+    rows = metrics.select("id", "division", F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
+                                                              for m in STANDING_METRICS])))
+    board = Window.partitionBy("division", "metric")
+    lower = board.orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    values = (rows.groupBy("division", "metric", "value").agg(F.count("*").alias("n"))
+              .select("division", "metric", "value", F.sum("n").over(board).alias("fighters"), F.coalesce(F.sum("n").over(lower), F.lit(0)).alias("lower")))
+    share = F.when(F.col("fighters") > 1, F.col("lower") / (F.col("fighters") - 1)).otherwise(0.0)
+    return rows.join(values, ["division", "metric", "value"]).select("id", "metric", "division", "value", "fighters", share.alias("percentile"))
+
+
 # Reference SQL (DuckDB): every fight compared with all earlier ones of its fighter.
 _DATED_ROWS = f"""
 SELECT b.fight_id, b.corner, b.id, b.won, coalesce({PARSE_DATE_SQL.format(c='r.date')}, {PARSE_DATE_SQL.format(c='s.date')}) AS day
@@ -114,3 +166,13 @@ SELECT c.fight_id, r.opp_id, c.r_id, c.b_id, n.name AS opp_name, r.fights AS r_f
 FROM cards c JOIN records r ON r.id = c.r_id JOIN records b ON b.id = c.b_id AND b.opp_id = r.opp_id LEFT JOIN names n ON n.id = r.opp_id
 WHERE r.opp_id NOT IN (c.r_id, c.b_id)
 """
+
+DIVISION_STANDINGS_SQL = f"""
+WITH s AS (SELECT * FROM bout_stats QUALIFY row_number() OVER (PARTITION BY fight_id ORDER BY seq DESC) = 1),
+f AS (SELECT unnest([r_id, b_id]) AS id, division, d.date, seq FROM s JOIN ({FIGHT_DATES_ATTACHED_SQL}) d USING (fight_id) WHERE division IS NOT NULL),
+latest AS (SELECT id, division FROM f WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY date DESC NULLS LAST, seq DESC) = 1),
+v AS (UNPIVOT ({M.career_sql(STANDING_METRICS)}) ON {", ".join(STANDING_METRICS)} INTO NAME metric VALUE value)
+SELECT id, metric, division, value, count(*) OVER (PARTITION BY division, metric) AS fighters,
+       percent_rank() OVER (PARTITION BY division, metric ORDER BY value) AS percentile
+FROM v JOIN latest USING (id)
+"""

@@ -62,13 +62,13 @@ def fighter_bout_rows(bout_stats: DataFrame, bout_results: DataFrame) -> DataFra
                        "total_rounds", "match_time_sec", "pace")
 
 
-def career_sums(rows: DataFrame) -> DataFrame:
+def career_sums(rows: DataFrame, by: tuple[str, ...] = ("id",), more: tuple[Column, ...] = ()) -> DataFrame:
     """One aggregation by fighter id holding every count and sum the metrics need."""
     z = zero_if_missing
     won, ko, sub, dec = F.col("won"), F.col("is_ko"), F.col("is_sub"), F.col("is_dec")
     five = F.coalesce(F.col("total_rounds") == 5, F.lit(False))
     g = won & ko & F.coalesce(F.col("ground_landed") > 0, F.lit(False))
-    return (rows.filter(F.col("id").isNotNull()).groupBy("id").agg(
+    return (rows.filter(F.col("id").isNotNull()).groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("match_time_sec").cast("bigint")).alias("T"),
         F.sum(z(F.col("ctrl"))).alias("s_ctrl"),
@@ -94,6 +94,7 @@ def career_sums(rows: DataFrame) -> DataFrame:
         F.sum(z(F.col("opp_sub_att"))).alias("s_opp_sub_att"),
         F.sum(F.when(won | (F.lower(F.col("method")) != F.lit("submission")), z(F.col("opp_sub_att")))
               .otherwise(F.lit(0.0))).alias("s_opp_sub_att_def"),
+        *more,
     ))
 
 
@@ -282,18 +283,18 @@ CAREER_SQL_COLUMNS = {
 }
 
 
-def _career_sql(columns: list[str]) -> str:
+def career_sql(columns: list[str]) -> str:
     cols = ", ".join(f"({CAREER_SQL_COLUMNS[c]})::{'BIGINT' if c in _LONGS else 'INTEGER' if c == 'never_submitted' else 'DOUBLE'} AS {c}" for c in columns)
     return f"SELECT id, {cols} FROM ({CAREER_SUMS_SQL})"
 
 
 _LONGS = {"total_fights", "total_fight_time_sec", "ko_tko_wins", "sub_wins", "five_round_fights", "five_round_wins"}
 
-CAREER_COUNTS_SQL = _career_sql(COUNT_COLUMNS)
-CAREER_RATES_SQL = _career_sql(RATE_COLUMNS)
-CAREER_FINISH_METRICS_SQL = _career_sql(FINISH_COLUMNS)
-CAREER_DEFENSE_METRICS_SQL = _career_sql(DEFENSE_COLUMNS)
-CAREER_METRICS_SQL = _career_sql(list(CAREER_SQL_COLUMNS))
+CAREER_COUNTS_SQL = career_sql(COUNT_COLUMNS)
+CAREER_RATES_SQL = career_sql(RATE_COLUMNS)
+CAREER_FINISH_METRICS_SQL = career_sql(FINISH_COLUMNS)
+CAREER_DEFENSE_METRICS_SQL = career_sql(DEFENSE_COLUMNS)
+CAREER_METRICS_SQL = career_sql(list(CAREER_SQL_COLUMNS))
 
 SUSPICIOUS_TAKEDOWNS_SQL = """
 WITH s AS (SELECT * FROM bout_stats QUALIFY row_number() OVER (PARTITION BY fight_id ORDER BY seq DESC) = 1)
