@@ -50,15 +50,18 @@ def unseen_completed_events(landed: Landed, bout_results: DataFrame) -> DataFram
 
 
 def new_results(landed: Landed, bout_results: DataFrame) -> DataFrame:
-    """Decided fights of completed events not yet stored; the first card row per fight wins.
-
-    New rows are numbered upwards from the highest stored `seq`, in page and card order.
-    Only one row per event page is numbered globally; the rest is counted within its page.
-    """
+    """Decided fights of completed events not yet stored; the first card row per fight wins."""
     events = unseen_completed_events(landed, bout_results)
     rows = (crawl.card_rows(events).filter((F.col("flag") == "win") & F.col("fight_id").isNotNull())
             .join(bout_results.select("fight_id"), "fight_id", "left_anti"))
-    first = earliest_by_key(rows, "fight_id", ["page_id", "pos"])
+    return numbered_results(earliest_by_key(rows, "fight_id", ["page_id", "pos"]), bout_results)
+
+
+def numbered_results(first: DataFrame, bout_results: DataFrame) -> DataFrame:
+    """Card rows as result rows, numbered upwards from the highest stored `seq`, in page and card order.
+
+    Only one row per event page is numbered globally; the rest is counted within its page.
+    """
     highest = F.coalesce(bout_results.select(F.max("seq")).scalar(), F.lit(0))
     before = Window.orderBy("page_id").rowsBetween(Window.unboundedPreceding, -1)
     pages = (first.groupBy("page_id").agg(F.count(F.lit(1)).alias("_rows"))

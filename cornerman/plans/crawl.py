@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cornerman import schemas
-from cornerman.operators import crawl as C, ingest as I, pages as P
+from cornerman.operators import corrections, crawl as C, ingest as I, pages as P
 from cornerman.operators.history import latest_card_events, latest_profiles
 from cornerman.plans.common import table
 from cornerman.sources import store
@@ -166,3 +166,12 @@ def card_refresh(spark: SparkSession, root: str, out: str | None = None) -> Data
 
 def card_changes(spark: SparkSession, root: str) -> DataFrame:
     return I.card_changes(parsed(spark, root, FIGHT_KINDS), table(spark, root, "card_bouts"))
+
+
+def result_corrections(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stored results that the newest event pages contradict; writes the corrected result table."""
+    out = out or store.run_dir(spark, "result_corrections")
+    stored = table(spark, root, "bout_results")
+    changes = _write(corrections.result_corrections(landed(spark, root), stored), f"{out}/changes.parquet")
+    _write(corrections.corrected_results(stored, changes), f"{out}/bout_results.parquet")
+    return changes.select("fight_id", "event_id", "change", "stored_winner_id", "landed_winner_id")
