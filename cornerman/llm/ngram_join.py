@@ -5,13 +5,15 @@ blocks, and bounds that follow from set sizes discard documents and pairs before
 their overlaps are counted:
 
 1. Documents with equal sets are one row of the matrix, whatever their number.
-2. An n-gram that one set alone has overlaps with nothing, and a set may have only 15%
-   of such n-grams if it is to reach a similarity of 0.85. A quarter of the columns is
-   enough to discard most documents; the others are judged again by all columns.
-3. Two sets that reach the bound share one of their rarest n-grams: of 100, one of the
-   first 16 in any order that is the same for all sets. Rare ones come first, so a
-   passage that many documents quote brings only those together that hold little else.
-4. Rows that share such an n-gram form blocks. Inside a block, overlaps are counted row
+2. The columns are cut into more parts than two sets can differ in, if they are to reach the
+   bound: of n n-grams, 15 / 85 n for a similarity of 0.85. So some parts are equal in
+   both, and so many that one of them is among the best few of each set, in any order that
+   is the same for all sets. Parts without very frequent n-grams come first, then large
+   ones: a passage that many documents quote, or a phrase they share by chance, brings
+   hardly any together, however many documents there are.
+3. A set that has none of its best parts in common with another links with nothing. Only
+   the others are read again.
+4. Rows that share such a part form blocks. Inside a block, overlaps are counted row
    by row against the rows not reached yet, so a family of near copies costs about as much
    as its n-grams, not its pairs. A family too large for one task is dealt out as
    pairs of tiles.
@@ -34,10 +36,10 @@ WIDTH = 4
 PERCENT = 85
 # N-grams in one tile of a large block: 8 bytes each, two tiles a task.
 TILE_GRAMS = 1 << 21
-# Columns read first: n-grams whose code is below this, a quarter.
-FIRST_COLUMNS = np.uint64(1 << 62)
-# How rare an n-gram is follows from a table of counters: one for each value of its first 20 bits.
+# Frequent n-grams are known from a table of counters: one for each value of their first 20 bits.
 COUNTER_BITS = 20
+# A counter is frequent in a task if it has so many times the mean there, and so many n-grams at least.
+FREQUENT = 4
 
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
@@ -67,16 +69,16 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
 
 
-def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequency: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        sizes, codes, first = [], [], []
+        sizes, codes, parts = [], [], []
         for grams in gram_sets(batch.column("text"), width):
             sizes.append(len(grams))
             codes.append(int(np.add.reduce(mixed(grams ^ _FACTOR))) if len(grams) else 0)
-            first.append(grams[:np.searchsorted(grams, FIRST_COLUMNS)])
+            parts.append(meeting_keys(grams, frequency, percent))
         yield pa.record_batch([batch.column("id"), pa.array(sizes, pa.int64()),
-                               pa.array(np.array(codes, np.uint64).view(np.int64)), _lists(first)],
-                              ["id", "n_shingles", "code", "first"])
+                               pa.array(np.array(codes, np.uint64).view(np.int64)), _lists(parts)],
+                              ["id", "n_shingles", "code", "keys"])
 
 
 def _rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -88,35 +90,63 @@ def _counter(grams: np.ndarray) -> np.ndarray:
     return (grams.view(np.uint64) >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
 
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tally(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     total = np.zeros(1 << COUNTER_BITS, np.int64)
-    for batch in batches:
-        total += np.bincount(_counter(batch.column("grams").flatten().to_numpy()), minlength=len(total))
-    used = np.flatnonzero(total)
+    for batch in slices(batches, "text"):
+        total += np.bincount(_counter(np.concatenate([np.zeros(0, np.uint64), *gram_sets(batch.column("text"), width)])), minlength=len(total))
+    # The others would all come first anyway.
+    used = np.flatnonzero(total > FREQUENT * max(1, total.mean()))
     yield pa.record_batch([pa.array(used), pa.array(total[used])], ["counter", "times"])
 
 
-def rarest(grams: np.ndarray, counters: np.ndarray, percent: int) -> np.ndarray:
-    """N-grams of which two sets share at least one if their similarity reaches `percent`."""
-    order = np.lexsort((grams, counters[_counter(grams)]))
-    return grams[order[:len(grams) * (100 - percent) // 100 + 1]]
-
+def _frequencies(texts: DataFrame, width: int) -> np.ndarray:
+    """Per counter, 0 or how frequent its n-grams are, in powers of 4. The table has a fixed size, so every task gets it."""
+    found = (texts.select("text").mapInArrow(partial(_tally, width=width), "counter long, times long")
+             .groupBy("counter").agg(F.sum("times").alias("times")).toArrow())
+    frequency = np.zeros(1 << COUNTER_BITS, np.int8)
+    frequency[found.column("counter").to_numpy()] = np.log2(found.column("times").to_numpy()) // 2
+    return frequency
+
+
+def _differences(size: int, percent: int) -> int:
+    """In how many n-grams a set of this size may differ from one that is similar enough."""
+    return size * (100 - percent) // percent
+
+
+def _level(size: int, percent: int) -> int:
+    """Sets of this size are cut into 2 ** level parts, at least one more than they may differ in."""
+    return (3 * _differences(size, percent) // 2).bit_length()
+
+
+def meeting_keys(grams: np.ndarray, frequency: np.ndarray, percent: int) -> np.ndarray:
+    """Codes of parts of a set; two different sets whose similarity reaches `percent` share at least one."""
+    size, differ = len(grams), _differences(len(grams), percent)
+    if not differ:
+        return grams[:0]
+    often, codes = frequency[_counter(grams)], mixed(grams ^ _FACTOR)
+    found = []
+    # The larger set of a pair decides into how many parts both are cut.
+    for level in range(_level(size, percent), _level(size * 100 // percent, percent) + 1):
+        part = grams >> np.uint64(64 - level)
+        begins = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+        keys = np.add.reduceat(codes, begins)
+        if len(begins) > differ:
+            order = np.lexsort((keys, -np.diff(np.append(begins, size)), np.minimum.reduceat(often, begins)))
+            found.append(keys[order[:differ + 1]])
+        else:
+            # Perhaps only empty parts are equal. Then both sets come here, and share one of their first n-grams.
+            first = np.lexsort((grams, often))[:size * (100 - percent) // 100 + 1]
+            found += [keys, grams[first]]
+    return np.unique(np.concatenate(found))
 
-def _meeting_keys(rows: DataFrame, percent: int) -> DataFrame:
-    """Rows (id, key): the rarest n-grams of each set. The counters have a fixed size, so every task gets them all."""
-    found = rows.select("grams").mapInArrow(_tally, "counter long, times long").groupBy("counter").agg(F.sum("times").alias("times")).toArrow()
-    counters = np.zeros(1 << COUNTER_BITS, np.int64)
-    counters[found.column("counter").to_numpy()] = found.column("times").to_numpy()
-    shared = rows.sparkSession.sparkContext.broadcast(counters)
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("grams")
-            ends, grams = lists.offsets.to_numpy() - lists.offsets[0].as_py(), lists.flatten().to_numpy()
-            found = [rarest(grams[start:end], shared.value, percent) for start, end in zip(ends[:-1], ends[1:])]
-            yield pa.record_batch([pa.array(np.repeat(batch.column("id").to_numpy(), [len(f) for f in found])),
-                                   pa.array(np.concatenate([grams[:0], *found]))], ["id", "key"])
-    return rows.mapInArrow(keys, "id long, key long")
+def _row_keys(batches: Iterator[pa.RecordBatch], percent: int, frequency: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lists = batch.column("grams")
+        ends, grams = lists.offsets.to_numpy() - lists.offsets[0].as_py(), lists.flatten().to_numpy().view(np.uint64)
+        found = [meeting_keys(grams[start:end], frequency, percent) for start, end in zip(ends[:-1], ends[1:])]
+        yield pa.record_batch([pa.array(np.repeat(batch.column("id").to_numpy(), [len(f) for f in found])),
+                               pa.array(np.concatenate([grams[:0], *found]).view(np.int64))], ["id", "key"])
 
 
 def linked_rows(grams: np.ndarray, ends: np.ndarray, percent: int) -> np.ndarray:
@@ -178,16 +208,10 @@ def _blocks(rows: DataFrame, met: DataFrame) -> DataFrame:
                     "id", "grams"))
 
 
-def _alone(grams: DataFrame) -> DataFrame:
-    """Per set in (set, gram), how many of its n-grams no other set has."""
-    return (grams.groupBy("gram").agg(F.min("set").alias("set"), F.max("set").alias("last"))
-            .where(F.col("set") == F.col("last")).groupBy("set").agg(F.count("*").alias("alone_here")))
-
-
-def _may_link(sets: DataFrame, alone: DataFrame, percent: int) -> DataFrame:
-    """Sets (set, size, alone) that may still reach the bound with what else is alone. Written, so their number decides how they are joined."""
-    return written(sets.join(alone, "set", "left").withColumn("alone", F.col("alone") + F.coalesce("alone_here", F.lit(0))).drop("alone_here")
-                   .where(100 * F.col("alone") <= (100 - percent) * F.col("size")), "shingle-left")
+def _alone(keys: DataFrame) -> DataFrame:
+    """Per set in (code, key), how many of its keys no other set has."""
+    return (keys.groupBy("key").agg(F.min("code").alias("code"), F.max("code").alias("last"))
+            .where(F.col("code") == F.col("last")).groupBy("code").agg(F.count("*").alias("alone")))
 
 
 def ngram_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", width: int = WIDTH,
@@ -200,18 +224,16 @@ def ngram_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wi
     with each other. Ids are whole numbers; a row without one is left out.
     """
     narrow = docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("string").alias("text")).where("id is not null")
-    described = written(narrow.mapInArrow(partial(_describe, width=width),
-                                          "id long, n_shingles long, code long, first array<long>"), "shingle-sets")
-    sets = (described.where("n_shingles > 0").groupBy("code", "n_shingles").agg(F.min("id").alias("id")))
-    left = _may_link(sets.select(F.col("code").alias("set"), F.col("n_shingles").alias("size"), "id", F.lit(0).alias("alone")),
-                     _alone(described.select(F.col("code").alias("set"), F.explode("first").alias("gram"))), percent)
-    left = left.select(F.col("id").alias("set"), "size", "alone")
-    rows = written(narrow.join(broadcast_few(left.select(F.col("set").alias("id"))), "id", "left_semi").dropDuplicates(["id"])
+    shared = docs.sparkSession.sparkContext.broadcast(_frequencies(narrow, width))
+    described = written(narrow.mapInArrow(lambda batches: _describe(batches, width, percent, shared.value),
+                                          "id long, n_shingles long, code long, keys array<long>"), "shingle-sets")
+    sets = described.where("n_shingles > 0").groupBy("code", "n_shingles").agg(F.min("id").alias("id"), F.max(F.size("keys")).alias("keys"))
+    # Written, so their number decides how they are joined.
+    left = written(sets.join(_alone(described.select("code", F.explode("keys").alias("key"))), "code", "left")
+                   .where(F.coalesce("alone", F.lit(0)) < F.col("keys")).select("id"), "shingle-left")
+    rows = written(narrow.join(broadcast_few(left), "id", "left_semi").dropDuplicates(["id"])
                    .mapInArrow(partial(_rows, width=width), "id long, grams array<long>"), "shingle-rows")
-    others = F.filter("grams", lambda g: F.shiftrightunsigned(g, 62) > 0)
-    left = _may_link(left, _alone(rows.select(F.col("id").alias("set"), F.explode(others).alias("gram"))), percent)
-    rows = written(rows.join(broadcast_few(left.select(F.col("set").alias("id"))), "id", "left_semi"), "shingle-rows")
-    keys = written(_meeting_keys(rows, percent), "shingle-keys")
+    keys = written(rows.mapInArrow(lambda batches: _row_keys(batches, percent, shared.value), "id long, key long"), "shingle-keys")
     hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     met = components(keys.join(hubs, "key").select(F.col("id").alias("a"), F.col("hub").alias("b")))
     links = (_blocks(rows, met).groupBy("family", "low", "high")

@@ -1,7 +1,10 @@
 import random
 import re
 
-from cornerman.llm.ngram_join import ngram_duplicates
+import numpy as np
+import pyarrow as pa
+
+from cornerman.llm.ngram_join import COUNTER_BITS, gram_sets, meeting_keys, ngram_duplicates
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -63,3 +66,27 @@ def test_empty_table_and_extra_columns(spark):
     rows = [(1, "a b c d e", "x", 1, 1, "f"), (2, "a b c d e", None, None, None, None), (None, "a b c d e", "", 0, 0, "")]
     found = ngram_duplicates(spark.createDataFrame(rows, schema)).collect()
     assert sorted(map(tuple, found)) == [(1, 2, 1), (2, 2, 1)]
+
+
+def test_similar_sets_meet():
+    """Pairs as far apart as the bound allows, of every small size and some large ones."""
+    rng = np.random.default_rng(7)
+    frequency = rng.integers(0, 3, 1 << COUNTER_BITS).astype(np.int8)
+    for percent in (80, 85):
+        for size in [*range(5, 60), 64, 127, 300, 1000] * 20:
+            union = rng.integers(0, 1 << 64, size, np.uint64)
+            differ = size * (100 - percent) // 100
+            only_first = rng.integers(0, differ + 1)
+            a, b = np.sort(union[differ - only_first:]), np.sort(np.concatenate([union[:differ - only_first], union[differ:]]))
+            if differ:
+                assert len(np.intersect1d(meeting_keys(a, frequency, percent), meeting_keys(b, frequency, percent)))
+
+
+def test_texts_that_share_short_phrases_do_not_meet():
+    """Each made-up text ends with a phrase that only the next one has, so phrases alone would chain all of them."""
+    phrases = [" ".join(f"phrase{i}-{k}" for k in range(8)) for i in range(101)]
+    texts = [" ".join([phrases[i], *(f"own{i}-{k}" for k in range(100)), phrases[i + 1]]) for i in range(100)]
+    frequency = np.zeros(1 << COUNTER_BITS, np.int8)
+    keys = np.concatenate([meeting_keys(grams, frequency, 85) for grams in gram_sets(pa.array(texts), 4)])
+    # A part may hold nothing but a phrase, yet rarely.
+    assert len(keys) - len(np.unique(keys)) < 10
