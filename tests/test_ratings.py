@@ -45,6 +45,13 @@ def test_ratings_equal_plain_solution(spark):
         assert (found[who].wins, found[who].losses) == (sum(a == who for a, _ in won), sum(b == who for _, b in won))
 
 
+def test_rounds_collect_no_levels_on_the_driver(spark):
+    pairs = spark.createDataFrame([("a", "b", 1, 0), ("b", "a", 0, 1)], "id string, opp_id string, wins long, losses long")
+    met = R._met(pairs, spark.createDataFrame([("a", 0.0), ("b", 0.0)], "id string, level double"))
+    assert {tuple(r) for r in met.collect()} == {("a", 0.5), ("b", 0.5)}
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_fights_no_ratings(spark):
     assert R.fighter_ratings(spark.createDataFrame([], schemas.BOUT_STATS), spark.createDataFrame([], schemas.BOUT_RESULTS)).collect() == []
 
