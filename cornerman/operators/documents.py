@@ -173,9 +173,10 @@ def document_diff(built: DataFrame, doc_store: DataFrame) -> DataFrame:
     Built documents are compared only with stored ones of the same collection and
     doc_id; a built document appears in the output once.
     """
-    stored = upgrade_stored_documents(doc_store).select(
-        "collection", "doc_id", canonical(F.col("body")).alias("_stored"))
-    b = built.select("collection", "doc_id", "body", canonical(F.col("body")).alias("_built"))
+    # Digests decide, so only the built bodies are shuffled, and once.
+    digest = F.unhex(F.sha2(canonical(F.col("body")), 256))
+    stored = upgrade_stored_documents(doc_store).select("collection", "doc_id", digest.alias("_stored"))
+    b = built.select("collection", "doc_id", "body", digest.alias("_built"))
     j = b.join(stored, ["collection", "doc_id"], "left")
     status = (F.when(F.col("_stored").isNull(), "new")
               .when(F.col("_stored") == F.col("_built"), "unchanged").otherwise("updated"))

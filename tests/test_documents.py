@@ -102,3 +102,13 @@ def test_second_publish_writes_nothing(spark, tmp_dir):
     assert sum(r.new_docs + r.updated_docs for r in second.collect()) == 0
     assert spark.read.schema(built.schema).parquet(f"{tmp_dir}/2/changes.parquet").count() == 0
     assert {r.doc_id for r in again.collect()} == {"a", "b", "c"}
+
+
+def test_diff_shuffles_digests_of_stored_documents(spark):
+    """Stored texts are compared by a digest taken before the shuffle, on both sides."""
+    built = spark.createDataFrame([("fighters", "a", "{}")], "collection string, doc_id string, body string")
+    store = spark.createDataFrame([("a", "fighters", "{}")], STORE_SCHEMA)
+    diff = D.document_diff(built, store)
+    assert [r.status for r in diff.collect()] == ["unchanged"]
+    joined = diff._jdf.queryExecution().optimizedPlan().toString().split("Join", 1)
+    assert "sha2(" not in joined[0] and joined[1].count("sha2(") == 2
