@@ -83,7 +83,8 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequ
 
 def _rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        yield pa.record_batch([batch.column("id"), _lists(list(gram_sets(batch.column("text"), width)))], ["id", "grams"])
+        grams = _lists(list(gram_sets(batch.column("text"), width)))
+        yield pa.record_batch([batch.column("id"), grams.value_lengths(), grams], ["id", "size", "grams"])
 
 
 def _counter(grams: np.ndarray) -> np.ndarray:
@@ -196,14 +197,17 @@ def _block_links(percent: int):
 
 
 def _blocks(rows: DataFrame, met: DataFrame) -> DataFrame:
-    """Rows of each family; a large family is dealt to tiles, and each pair of tiles is a block."""
-    rows = (rows.join(met, rows.id == met.node, "left")
-            .select("id", "grams", F.coalesce("component", "id").alias("family")))
-    tiles = (rows.groupBy("family").agg(F.count("*").alias("members"), F.sum(F.size("grams")).alias("total"))
-             .where("members > 1").select("family", F.ceil(F.col("total") / TILE_GRAMS).cast("int").alias("tiles")))
-    dealt = rows.join(tiles, "family").withColumn("tile", F.pmod(F.xxhash64("id"), "tiles").cast("int"))
+    """Rows of each family; a large family is dealt to tiles, and each pair of tiles is a block.
+
+    Families and tiles are settled by ids and sizes, so that n-grams are shuffled only once, into their blocks.
+    """
+    families = met.select(F.col("node").alias("id"), F.col("component").alias("family"))
+    families = families.unionByName(families.select(F.col("family").alias("id"), "family").distinct())
+    tiles = (families.join(rows.select("id", "size"), "id").groupBy("family")
+             .agg(F.ceil(F.sum("size") / TILE_GRAMS).cast("int").alias("tiles")))
+    dealt = written(families.join(tiles, "family").withColumn("tile", F.pmod(F.xxhash64("id"), "tiles").cast("int")), "shingle-tiles")
     other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    return (dealt.withColumn("other", other)
+    return (rows.join(broadcast_few(dealt), "id").withColumn("other", other)
             .select("family", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"),
                     "id", "grams"))
 
@@ -232,7 +236,7 @@ def ngram_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wi
     left = written(sets.join(_alone(described.select("code", F.explode("keys").alias("key"))), "code", "left")
                    .where(F.coalesce("alone", F.lit(0)) < F.col("keys")).select("id"), "shingle-left")
     rows = written(narrow.join(broadcast_few(left), "id", "left_semi").dropDuplicates(["id"])
-                   .mapInArrow(partial(_rows, width=width), "id long, grams array<long>"), "shingle-rows")
+                   .mapInArrow(partial(_rows, width=width), "id long, size int, grams array<long>"), "shingle-rows")
     keys = written(rows.mapInArrow(lambda batches: _row_keys(batches, percent, shared.value), "id long, key long"), "shingle-keys")
     hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     met = components(keys.join(hubs, "key").select(F.col("id").alias("a"), F.col("hub").alias("b")))

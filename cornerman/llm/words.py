@@ -13,8 +13,9 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text that are worked on at once: memory stays bounded for any table.
-BLOCK_BYTES = 1 << 21
 BATCH_BYTES = 1 << 21
+# Words are coded in smaller blocks, as that takes some 60 bytes for each byte of text.
+BLOCK_BYTES = 1 << 19
 
 _STEP = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]

@@ -1,10 +1,12 @@
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
 
-from cornerman.llm.ngram_join import COUNTER_BITS, gram_sets, meeting_keys, ngram_duplicates
+from cornerman.llm.ngram_join import COUNTER_BITS, _blocks, gram_sets, meeting_keys, ngram_duplicates
+from cornerman.llm.stages import written
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -60,6 +62,26 @@ def test_large_family_is_split_into_tiles(spark, monkeypatch):
     assert {tuple(r) for r in found} == brute_force(docs)
 
 
+def test_ngrams_are_shuffled_only_into_their_blocks(spark):
+    rows = spark.createDataFrame([(n, 2, [n, n + 1]) for n in range(6)], "id long, size int, grams array<long>")
+    blocks = _blocks(rows, spark.createDataFrame([(1, 0), (2, 0), (5, 4)], "node long, component long"))
+    assert sorted((r.family, r.low, r.high, r.id) for r in blocks.collect()) == [(0, 0, 0, 0), (0, 0, 0, 1), (0, 0, 0, 2), (4, 0, 0, 4), (4, 0, 0, 5)]
+    assert "hashpartitioning" not in blocks._jdf.queryExecution().executedPlan().toString()
+
+
+def test_written_rows_leave_no_shuffle_files(spark):
+    def shuffled():
+        files = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles()
+        return {files.apply(n).getName() for n in range(files.size()) if files.apply(n).getName().startswith("shuffle_")}
+    before = shuffled()
+    rows = written(spark.range(1000).repartition(3, "id"), "numbers")
+    deadline = time.monotonic() + 10
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert rows.count() == 1000
+
+
 def test_empty_table_and_extra_columns(spark):
     schema = "doc_id long, text string, id string, code int, node int, family string"
     assert ngram_duplicates(spark.createDataFrame([], schema)).count() == 0
