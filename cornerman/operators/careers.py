@@ -25,7 +25,7 @@ def dated_bouts(bout_stats: DataFrame, bout_results: DataFrame) -> DataFrame:
     fights = latest_bout_stats(bout_stats).where("method is not null and match_time_sec is not null")
     corners = F.inline(F.array(*[F.struct(F.lit(own).alias("corner"), F.col(f"{own}_id").alias("id"), F.col(f"{opp}_id").alias("opp_id"))
                                  for own, opp in (("r", "b"), ("b", "r"))]))
-    return (fights.join(results, "fight_id", "left")
+    return (fights.join(results.hint("merge"), "fight_id", "left")
             .withColumn("day", F.coalesce(parse_date(F.col("result_date")), parse_date(F.col("date"))))
             .select("fight_id", "day", "winner_id", "division", "method", corners)
             .withColumn("won", F.coalesce(F.col("winner_id") == F.col("id"), F.lit(False))))

@@ -16,18 +16,20 @@ def card_previews(card_bouts: DataFrame, card_events: DataFrame, profiles: DataF
 
     The chance follows from the fighters' ratings; one without a rating counts as average. Without
     both ids there are neither meetings nor a chance.
+
+    Tables are merged, not broadcast: fighters and their meetings would pass the driver once for each corner.
     """
     fighters = (latest_profiles(profiles).select("id", "wins", "losses", "draws", "height", "reach", parse_date(F.col("dob")).alias("born"))
-                .join(fighter_badges(bout_stats, bout_results, profiles).select("id", "badges"), "id", "left")
+                .join(fighter_badges(bout_stats, bout_results, profiles).select("id", "badges").hint("merge"), "id", "left")
                 .join(fighter_ratings(bout_stats, bout_results).select("id", "strength"), "id", "full"))
     records = opponent_records(bout_stats, bout_results)
-    day = latest_card_events(card_events).select("event_id", parse_date(F.col("date")).alias("day"))
+    day = latest_card_events(card_events).select("event_id", parse_date(F.col("date")).alias("day")).hint("merge")
     bouts = latest_card_bouts(card_bouts).select("fight_id", "event_id", "division", "title_fight", "r_id", "r_name", "b_id", "b_name").join(day, "event_id", "left")
     for own, other in (("r", "b"), ("b", "r")):
-        bouts = bouts.join(fighters.select(*[F.col(c).alias(f"{own}_{c}") for c in fighters.columns]), f"{own}_id", "left")
+        bouts = bouts.join(fighters.select(*[F.col(c).alias(f"{own}_{c}") for c in fighters.columns]).hint("merge"), f"{own}_id", "left")
         met = records.select(F.col("id").alias(f"{own}_id"), F.col("opp_id").alias(f"{other}_id"), F.col("fights").alias(f"{own}_fights"),
                              F.col("wins").alias(f"{own}_beat"))
-        bouts = bouts.join(met, ["r_id", "b_id"], "left")
+        bouts = bouts.join(met.hint("merge"), ["r_id", "b_id"], "left")
     known = F.col("r_id").isNotNull() & F.col("b_id").isNotNull()
 
     def number(day):

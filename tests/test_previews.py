@@ -15,7 +15,10 @@ def test_previews(spark):
     events = spark.createDataFrame([full_row(schemas.CARD_EVENTS, event_id="e", date="February 28, 2027", seq=1)], schemas.CARD_EVENTS)
     bouts = [("u1", "e", "A", "B"), ("u2", "e", "B", "A"), ("u3", "x", "A", None), ("u4", "e", "new", "newer")]
     card = spark.createDataFrame([full_row(schemas.CARD_BOUTS, fight_id=f, event_id=e, r_id=r, b_id=b, seq=1) for f, e, r, b in bouts], schemas.CARD_BOUTS)
-    found = {r.fight_id: r for r in previews.card_previews(card, events, profiles, stats, results).collect()}
+    made = previews.card_previews(card, events, profiles, stats, results)
+    found = {r.fight_id: r for r in made.collect()}
+    # Fighters, fights and meetings are not collected on the driver to be broadcast.
+    assert "Broadcast" not in made._jdf.queryExecution().executedPlan().toString()
     assert len(found) == 4
     one, two, three, four = (found[f"u{n}"] for n in range(1, 5))
     assert (one.date, one.r_age, one.r_wins, one.r_losses, one.r_height, one.b_age) == ("2027/02/28", 26, 3, 1, 180.0, None)
