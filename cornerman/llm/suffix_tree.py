@@ -6,12 +6,13 @@ diverges enough from that of the next shorter retained context, measured by the
 likelihood it gains on the training texts. A word is scored by the longest retained
 context before it, smoothed with the shorter ones down to plain word frequencies.
 
-Word counts cover all training texts and grow with them. Contexts and the words after them
-enter the tree when they make up a least share of the training tokens, so the tree has at
-most 1 / share entries per length, whatever the size of the corpus, and fits every task.
-A sequence can only be that frequent if the sequences inside it are, so each length is
-counted among extensions of the one before. Words below that share are in no context's
-counts: their frequencies join their texts at the end.
+All sequences of up to four words that occur `LEAST_COUNT` times are counted, whatever the
+size of the corpus. A sequence can only be that frequent if the sequences inside it are, so
+each length is counted among extensions of the one before.
+
+The tree is kept as one number for each sequence in it: what each occurrence adds to the
+log-probability of a text. The most frequent sequences, at most 1 / `TABLE_SHARE` for each
+length, are looked up in a table that every task has. The others join their texts at the end.
 """
 
 from __future__ import annotations
@@ -20,15 +21,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cornerman.llm.stages import written
-from cornerman.llm.words import SPACED, slices, word_codes
+from cornerman.llm.words import SPACED, mixed, slices, word_codes
 
 LONGEST = 3
-# A sequence enters the tree from this share of the training tokens on, and from this count on.
-LEAST_SHARE = 5e-7
+# A sequence enters the tree from this count on.
 LEAST_COUNT = 3
+# Sequences that make up this share of the training tokens are looked up instead of joined.
+TABLE_SHARE = 5e-7
 # Taken off each count in a context, for words that never followed it.
 DISCOUNT = 0.5
 # Log-likelihood (nats) that a context must gain for each word it lists.
@@ -36,6 +38,13 @@ LEAST_GAIN = 2.0
 
 # The end of a text is a token; it is also the context of the next text's first word.
 END = np.uint64(0)
+# A sequence's code is its code without the last word * FACTOR + its code without the first word + OFFSET.
+FACTOR, OFFSET = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F)
+
+# Sequences are counted in groups by code, one for about so many bytes of text.
+GROUP_BYTES = 1 << 22
+# Filters have 16 to 32 bits for each code, up to 64 MB.
+MOST_BITS = 1 << 29
 
 
 def token_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -52,119 +61,219 @@ def _find(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return np.where(table[at] == codes, at, -1)
 
 
-class Sequences:
-    """Frequent word sequences: per length, their sorted codes and counts.
+class CodeFilter:
+    """Says of a code that it is surely not in a set, or may be. It only saves work: what may be in the set is counted or joined."""
 
-    A longer sequence is coded by the position of all but its last word in the table of
-    the length before, and the position of its last word in the table of words.
-    """
+    def __init__(self, codes: DataFrame):
+        size = min(MOST_BITS, max(1 << 15, 1 << (16 * codes.count()).bit_length()))
+        bit = F.col("code").bitwiseAND(size - 1) + 1
+        parts = (codes.groupBy(F.bitmap_bucket_number(bit).alias("part"))
+                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toArrow())
+        self.bits = np.zeros((size >> 15, 4096), np.uint8)
+        for part, bits in zip(parts["part"].to_pylist(), parts["bits"]):
+            self.bits[part - 1] = np.frombuffer(bits.as_buffer(), np.uint8)
+        self.bits, self.last = self.bits.ravel(), np.uint64(size - 1)
 
-    def __init__(self):
-        self.codes: list[np.ndarray] = []
-        self.counts: list[np.ndarray] = []
+    def __call__(self, codes: np.ndarray) -> np.ndarray:
+        at = codes & self.last
+        return (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
-    def add(self, codes: np.ndarray, counts: np.ndarray) -> None:
-        order = np.argsort(codes)
-        self.codes.append(codes[order])
-        self.counts.append(counts[order])
 
-    def _step(self, tokens: np.ndarray, words: np.ndarray, found: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The context of `length` words before each token, where it may be frequent with the token, and the code of both there.
+def _longer(tokens: np.ndarray, codes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sequences of `length` tokens that end at each token, from those one shorter: without the last token, whole, and whether one is there."""
+    before = np.concatenate([[END], codes[:-1]])
+    inside = np.ones(len(tokens), bool)
+    if length > 2:
+        # Nothing before the start of a text is context.
+        inside[0] = False
+        inside[1:] = tokens[:-1] != END
+    return before, before * FACTOR + codes + OFFSET, inside
+
+
+def _candidates(tokens: np.ndarray, filters: list[CodeFilter]) -> tuple[np.ndarray, np.ndarray]:
+    """All sequences one token longer than the filters know whose parts may be frequent: without the last token, and whole."""
+    before, codes = np.zeros(len(tokens), np.uint64), tokens
+    there = np.ones(len(tokens), bool)
+    for length, frequent in enumerate(filters, 2):
+        there[there] = frequent(codes[there])
+        start = length == 2 and frequent(np.full(1, END))[0]
+        before, codes, inside = _longer(tokens, codes, length)
+        there &= np.concatenate([[start], there[:-1]]) & inside
+    return before[there], codes[there]
+
+
+def _summed(codes: np.ndarray, before: np.ndarray, times: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each code once, in order, with how often it occurs."""
+    order = np.argsort(codes)
+    codes = codes[order]
+    first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]])[:len(codes)])
+    times = np.diff(np.append(first, len(codes))) if times is None else np.add.reduceat(times[order], first, dtype=np.int64) if len(first) else times
+    return codes[first], before[order[first]], times
+
+
+def _packed(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
+    """Each key once, from sorted keys, and the bytes of its stretch of every column."""
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+    ends = np.append(starts[1:], len(keys))
+    return keys[starts], [pa.array([c[s:e].tobytes() for s, e in zip(starts, ends)], pa.binary()) for c in columns]
 
-        `found` has the sequence of `length` words that ends at each token.
-        """
-        first = _find(self.codes[0], np.full(1, END)) if length == 1 else np.full(1, -1)
-        context = np.concatenate([first, found[:-1]])
-        if length > 1:
-            # Nothing before the start of a text is context.
-            context[1:][tokens[:-1] == END] = -1
-        places = np.flatnonzero((context >= 0) & (found >= 0))
-        return context, places, context[places] * len(self.codes[0]) + words[places]
-
-    def walk(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per length from 1 on: the context before each token and the sequence of both; -1 where one is not frequent."""
-        words = found = _find(self.codes[0], tokens)
-        for length, table in enumerate(self.codes[1:], 1):
-            context, places, codes = self._step(tokens, words, found, length)
-            found = np.full(len(tokens), -1)
-            found[places] = _find(table, codes)
-            yield context, found
-
-    def extensions(self, tokens: np.ndarray) -> np.ndarray:
-        """Codes of all sequences one word longer than the longest here that may be frequent."""
-        words = found = _find(self.codes[0], tokens)
-        for _, found in self.walk(tokens):
-            pass
-        return self._step(tokens, words, found, len(self.codes))[2]
-
-
-def _counted(batches: Iterator[pa.RecordBatch], sequences: Sequences) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        tokens, _ = token_codes(batch.column("text"))
-        codes, times = np.unique(sequences.extensions(tokens) if sequences.codes else tokens, return_counts=True)
-        yield pa.record_batch([pa.array(codes.view(np.int64)), pa.array(times)], ["code", "times"])
 
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.drop_null().to_pylist()), kind)
 
-def _counts(texts: DataFrame, sequences: Sequences) -> DataFrame:
-    """How often each word, or each extension of the longest known sequences, occurs in all texts."""
-    shared = texts.sparkSession.sparkContext.broadcast(sequences)
-    return (texts.mapInArrow(lambda batches: _counted(batches, shared.value), "code long, times long")
-            .groupBy("code").agg(F.sum("times").alias("times")))
+
+def _grouped(batches: Iterator[pa.RecordBatch], filters: list[CodeFilter], bits: int) -> Iterator[pa.RecordBatch]:
+    """Counts of a few texts at a time, as one row of packed arrays for each group of codes."""
+    for batch in slices(batches, "text"):
+        before, codes = _candidates(token_codes(batch.column("text"))[0], filters)
+        codes, before, times = _summed(codes, before)
+        groups = (codes >> np.uint64(64 - bits)).astype(np.int32)
+        parts, packed = _packed(groups, codes, before, times.astype(np.int32))
+        yield pa.record_batch([pa.array(parts), *packed], ["part", "codes", "before", "times"])
 
 
-class SuffixTree:
-    """Retained contexts with their discounted next-word shares and the weight left for shorter contexts.
+def _counts(texts: DataFrame, filters: list[CodeFilter], bits: int, least: int) -> DataFrame:
+    """Sequences one longer than the filters know that occur `least` times in all texts.
 
-    Contexts that are not retained pass all weight on. Each array ends with the value of
-    what is not in the tree, which position -1 stands for.
+    Per sequence its `code`, `times`, and the codes without its last token (`context`) and without its first (`suffix`).
     """
+    shared = texts.sparkSession.sparkContext.broadcast(filters)
 
-    def __init__(self, sequences: Sequences, total: int, distinct: int):
-        self.sequences = sequences
-        self.word = np.append((sequences.counts[0] + 1) / (total + distinct + 1), 1.0)
-        self.share, self.passed = [], []
-        # Per sequence, the probability of its last word after the others, and the sequence without its first word.
-        chance, shorter = self.word, None
-        for codes, counts, before in zip(sequences.codes[1:], sequences.counts[1:], sequences.counts):
-            context, last = np.divmod(codes, len(sequences.codes[0]))
-            if shorter is None:
-                suffix = last
-            else:
-                suffix = _find(sequences.codes[len(self.share)], shorter[context] * len(sequences.codes[0]) + last)
-            share = (counts - DISCOUNT) / before[context]
-            listed = np.bincount(context, counts, len(before))
-            entries = np.bincount(context, minlength=len(before))
-            passed = 1 - np.bincount(context, share, len(before))
-            own = share + passed[context] * chance[suffix]
-            gain = np.bincount(context, counts * np.log(own / chance[suffix]), len(before)) + (before - listed) * np.log(passed)
-            retained = (entries > 0) & (gain >= LEAST_GAIN * entries)
-            self.share.append(np.append(np.where(retained[context], share, 0), 0.0))
-            self.passed.append(np.append(np.where(retained, passed, 1), 1.0))
-            chance, shorter = np.where(retained[context], own, chance[suffix]), suffix
-
-    def chances(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per token its probability after those before it, and by frequency alone.
-
-        Words outside the tree have 1 as their frequency here: it multiplies both.
-        """
-        plain = chance = self.word[_find(self.sequences.codes[0], tokens)]
-        for (context, both), share, passed in zip(self.sequences.walk(tokens), self.share, self.passed):
-            chance = chance * passed[context] + share[both]
-        return chance, plain
+    def total(group: pa.Table) -> pa.Table:
+        codes, before, times = _summed(*[_unpacked(group[name], kind) for name, kind in (("codes", np.uint64), ("before", np.uint64), ("times", np.int32))])
+        codes, before, times = (a[times >= least] for a in (codes, before, times))
+        columns = [codes, before, codes - OFFSET - before * FACTOR]
+        return pa.table([*[pa.array(c.view(np.int64)) for c in columns], pa.array(times)], ["code", "context", "suffix", "times"])
 
+    return (texts.mapInArrow(lambda batches: _grouped(batches, shared.value, bits), "part int, codes binary, before binary, times binary")
+            .groupBy("part").applyInArrow(total, "code long, context long, suffix long, times long"))
 
-def _scored(batches: Iterator[pa.RecordBatch], tree: SuffixTree) -> Iterator[pa.RecordBatch]:
+
+def _weighed(entries: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The listed words of all contexts of one length with their probabilities; what they add to scores only where the context is retained.
+
+    `shorter` has the `times` and the `chance` of all sequences one word shorter.
+    """
+    context = Window.partitionBy("context")
+    share = (F.col("times") - DISCOUNT) / F.col("before")
+    gain = (F.sum(F.col("times") * F.log(F.col("own") / F.col("plain"))).over(context)
+            + (F.col("before") - F.sum("times").over(context)) * F.log("passed"))
+    return (entries.join(shorter.select(F.col("code").alias("suffix"), F.col("chance").alias("plain")), "suffix")
+            .join(shorter.select(F.col("code").alias("context"), F.col("times").alias("before")), "context")
+            .withColumn("passed", 1 - F.sum(share).over(context))
+            .withColumn("own", share + F.col("passed") * F.col("plain"))
+            .withColumn("retained", gain >= LEAST_GAIN * F.count("*").over(context))
+            .select("code", "times", F.when(F.col("retained"), F.col("own")).otherwise(F.col("plain")).alias("chance"),
+                    *[F.when(F.col("retained"), value).alias(name) for name, value in (
+                        ("context", F.col("context")), ("before", F.col("before")), ("passed", F.log10("passed")),
+                        ("value", F.log10(F.col("own") / F.col("plain") / F.col("passed"))))]))
+
+
+def _values(weighed: DataFrame) -> DataFrame:
+    """What occurrences add to a text's score: a retained context passes weight on, a word that it lists takes its own probability instead."""
+    kept = weighed.where("context is not null")
+    return kept.select("code", "times", "value").unionByName(
+        kept.groupBy(F.col("context").alias("code")).agg(F.first("before").alias("times"), F.first("passed").alias("value")))
+
+
+def _sorted(rows: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray]:
+    """Codes in order and their values, ending with 0 for what is missing, which position -1 stands for."""
+    found = rows.select("code", value).toArrow()
+    codes = found["code"].to_numpy().view(np.uint64)
+    order = np.argsort(codes)
+    return codes[order], np.append(found[value].to_numpy()[order], 0.0)
+
+
+class FrequentSequences:
+    """The table of the most frequent words and sequences, and a filter for all sequences of the tree."""
+
+    def __init__(self, words: DataFrame, values: DataFrame, least: int, unseen: float):
+        self.unseen = unseen
+        self.words, self.plain = _sorted(words.where(F.col("times") >= least).withColumn("plain", F.log10(F.col("times") + 1)), "plain")
+        self.codes, self.values = _sorted(values.where(F.col("times") >= least), "value")
+        self.word_values = np.append(self.values[_find(self.codes, self.words)], 0.0)
+        self.in_tree = CodeFilter(values)
+
+    def scores(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Per token whether its word is in the table and its scores, by frequency alone and by the tree; then places and codes of what is to be joined.
+
+        Words outside the table count as never seen here.
+        """
+        word = _find(self.words, tokens)
+        plain = self.unseen + self.plain[word]
+        score = plain + self.word_values[word]
+        places = [np.flatnonzero(word < 0)]
+        rare, codes = [tokens[places[0]]], tokens
+        for length in range(2, LONGEST + 2):
+            _, codes, inside = _longer(tokens, codes, length)
+            if length > 3:
+                inside[1:] &= there[:-1]
+            there = inside
+            at = np.flatnonzero(there & self.in_tree(codes))
+            found = _find(self.codes, codes[at])
+            score[at] += self.values[found]
+            places.append(at[found < 0])
+            rare.append(codes[places[-1]])
+        places, rare = np.concatenate(places), np.concatenate(rare)
+        order = np.argsort(places, kind="stable")
+        return word >= 0, plain, score, places[order], rare[order]
+
+
+def _text_groups(rows: np.ndarray, bits: int) -> np.ndarray:
+    return (mixed(rows.view(np.uint64)) >> np.uint64(64 - bits)).astype(np.int32)
+
+
+def _scored(batches: Iterator[pa.RecordBatch], table: FrequentSequences, bits: int) -> Iterator[pa.RecordBatch]:
+    """A row for each text, scored as far as the table goes, and packed rows with the codes to be joined, one for each group of codes."""
     for batch in slices(batches, "text"):
+        types = {"part": pa.int32(), "id": batch.column("id").type, "held_out": pa.bool_(), "n_tokens": pa.int64(), "n_known": pa.int64(),
+                 "base_score": pa.float64(), "score": pa.float64(), "row": pa.int64(), "texts": pa.binary(), "packed": pa.binary()}
+
+        def rows(**columns) -> pa.RecordBatch:
+            missing = {name: pa.nulls(len(columns["part"]), kind) for name, kind in types.items() if name not in columns}
+            return pa.RecordBatch.from_pydict({name: (columns | missing)[name] for name in types})
+
         tokens, begins = token_codes(batch.column("text"))
-        chance, plain = tree.chances(tokens)
-        rare = _find(tree.sequences.codes[0], tokens) < 0
-        ends = np.concatenate([[0], np.cumsum(np.add.reduceat(rare, begins, dtype=np.int64))]).astype(np.int32)
+        known, plain, score, places, rare = table.scores(tokens)
         sizes = np.diff(np.append(begins, len(tokens)))
-        yield pa.record_batch(
-            [batch.column("id"), batch.column("held_out"), batch.column("row"), pa.array(sizes), pa.array(sizes - np.diff(ends)),
-             pa.array(np.add.reduceat(np.log10(plain), begins)), pa.array(np.add.reduceat(np.log10(chance), begins)),
-             pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens[rare].view(np.int64)))],
-            ["id", "held_out", "row", "n_tokens", "n_known", "base_score", "score", "rare"])
+        yield rows(part=pa.array(_text_groups(batch.column("row").to_numpy(), bits)), id=batch.column("id"), held_out=batch.column("held_out"),
+                   row=batch.column("row"), n_tokens=pa.array(sizes), n_known=pa.array(np.add.reduceat(known, begins, dtype=np.int64)),
+                   base_score=pa.array(np.add.reduceat(plain, begins)), score=pa.array(np.add.reduceat(score, begins)))
+        groups = (rare >> np.uint64(64 - bits)).astype(np.int32)
+        order = np.argsort(groups, kind="stable")
+        texts = batch.column("row").to_numpy()[np.searchsorted(begins, places, side="right") - 1]
+        parts, (texts, codes) = _packed(groups[order], texts[order], rare[order])
+        yield rows(part=pa.array(parts), texts=texts, packed=codes)
+
+
+def _joined(scored: pa.Table, others: pa.Table, bits: int) -> pa.Table:
+    """The texts' rows as they are, and packed rows with what the sequences of one group add to texts, one for each group of texts."""
+    docs, asked = scored.filter(scored["row"].is_valid()), scored.filter(scored["row"].is_null())
+    codes, texts = _unpacked(asked["packed"], np.uint64), _unpacked(asked["texts"], np.int64)
+    # A word has its frequency and, as a context, a value in the tree.
+    known, same = np.unique(others["code"].to_numpy().view(np.uint64), return_inverse=True)
+    word, value = others["word"].to_numpy(), others["value"].to_numpy()
+    at = _find(known, codes)
+    rows, nth = np.unique(texts, return_inverse=True)
+    sums = np.stack([np.bincount(nth, np.append(np.bincount(same, each, len(known)), 0.0)[at], len(rows))
+                     for each in (word, word * value, value)], axis=1)
+    groups = _text_groups(rows, bits)
+    order = np.argsort(groups, kind="stable")
+    parts, (texts, sums) = _packed(groups[order], rows[order], sums[order])
+    columns = {"part": pa.array(parts), "texts": texts, "packed": sums}
+    return pa.concat_tables([docs, pa.table([columns.get(f.name, pa.nulls(len(parts), f.type)) for f in docs.schema], schema=docs.schema)])
+
+
+def _added(group: pa.Table) -> pa.Table:
+    """The texts of one group with all that was found for them added to their scores."""
+    docs = group.filter(group["row"].is_valid()).sort_by("row")
+    at = np.searchsorted(docs["row"].to_numpy(), _unpacked(group["texts"], np.int64))
+    sums = _unpacked(group["packed"], np.float64).reshape(-1, 3)
+    columns = {name: docs[name] for name in ("id", "held_out", "n_tokens", "n_known", "base_score", "score")}
+    for name, added in zip(("n_known", "base_score", "score"), sums.T):
+        total = docs[name].to_numpy() + np.bincount(at, added, len(docs))
+        columns[name] = pa.array(total.astype(np.int64) if name == "n_known" else total)
+    return pa.table(columns)
 
 
 def score_texts(docs: DataFrame, held_out: Column, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -178,25 +287,33 @@ def score_texts(docs: DataFrame, held_out: Column, id: str = "doc_id", text: str
     """
     out = F.coalesce(held_out, F.lit(False))
     texts = docs.select(F.col(text).cast("string").alias("text"), out.alias("out")).where("not out").select("text")
-    sequences = Sequences()
-    counts = written(_counts(texts, sequences), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
-    least = max(LEAST_COUNT, int(np.ceil(LEAST_SHARE * total)))
-
-    for length in range(1, LONGEST + 2):
-        found = (counts if length == 1 else _counts(texts, sequences)).where(F.col("times") >= least).toArrow()
-        codes, times = (found.column(name).to_numpy() for name in ("code", "times"))
-        sequences.add(codes.view(np.uint64) if length == 1 else codes, times)
-    tree = docs.sparkSession.sparkContext.broadcast(SuffixTree(sequences, total, distinct))
-
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    bits = max(1, (size // GROUP_BYTES).bit_length())
+    words = written(_counts(texts, [], bits, 1).select("code", "times"), "word-counts")
+    total, distinct = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
+    known = words.where(F.col("times") >= LEAST_COUNT).select("code", "times", ((F.col("times") + 1) / F.lit(total + distinct + 1)).alias("chance"))
+
+    filters, values = [], None
+    for _ in range(LONGEST):
+        filters.append(CodeFilter(known))
+        known = written(_weighed(written(_counts(texts, filters, bits, LEAST_COUNT), "sequence-counts"), known), "contexts")
+        values = _values(known) if values is None else values.unionByName(_values(known))
+    values = written(values.groupBy("code").agg(F.max("times").alias("times"), F.sum("value").alias("value")), "tree")
+
+    least = max(LEAST_COUNT, int(np.ceil(TABLE_SHARE * total)))
+    table = docs.sparkSession.sparkContext.broadcast(FrequentSequences(words, values, least, -np.log10(total + distinct + 1)))
     rows = docs.select(F.col(id).alias("id"), out.alias("held_out"), F.monotonically_increasing_id().alias("row"), F.col(text).cast("string").alias("text"))
-    schema = (f"id {rows.schema['id'].dataType.simpleString()}, held_out boolean, row long, n_tokens long, n_known long, "
-              "base_score double, score double, rare array<long>")
-    scored = written(rows.mapInArrow(lambda batches: _scored(batches, tree.value), schema), "text-scores")
-    plain = F.log10((F.coalesce("times", F.lit(0)) + 1) / F.lit(total + distinct + 1))
-    rare = (scored.select("row", F.explode("rare").alias("code")).join(counts.where(F.col("times") < least), "code", "left")
-            .groupBy("row").agg(F.count("times").alias("rare_known"), F.sum(plain).alias("rare_score")))
-    return (scored.join(rare, "row", "left")
-            .select(F.col("id").alias(id), "held_out", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-                    F.lit(total).cast("long").alias("train_tokens"),
-                    *[(F.col(c) + F.coalesce("rare_score", F.lit(0.0))).alias(c) for c in ("base_score", "score")]))
+    result = f"id {rows.schema['id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+    packed = f"part int, {result}, row long, texts binary, packed binary"
+    bits = max(1, bits - 2)
+    others = (words.where(F.col("times") < least).select("code", F.lit(1).alias("word"), F.log10(F.col("times") + 1).alias("value"))
+              .unionByName(values.where(F.col("times") < least).select("code", F.lit(0).alias("word"), "value"))
+              .withColumn("part", F.shiftrightunsigned("code", 64 - bits).cast("int")))
+    scored = None
+    # Half of the texts at a time, so that what is shuffled takes half the disk.
+    for half in range(2):
+        asked = rows.where(F.col("row") % 2 == half).mapInArrow(lambda batches: _scored(batches, table.value, bits), packed)
+        found = asked.groupBy("part").cogroup(others.groupBy("part")).applyInArrow(lambda texts, known: _joined(texts, known, bits), packed)
+        part = written(found.groupBy("part").applyInArrow(_added, result), "text-scores")
+        scored = part if scored is None else scored.unionByName(part)
+    return scored.select(F.col("id").alias(id), "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
