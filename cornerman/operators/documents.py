@@ -1,13 +1,14 @@
 """Keyed documents: building, upgrading stored shapes, diffing and syncing.
 
 Documents are JSON objects keyed by (collection, doc_id). Comparison is by
-parsed value: both sides go through Spark's variant type, which sorts object
-keys, normalises spacing and stores 300 and 300.0 as the same number, so one
-string comparison decides whether a stored document changed.
+parsed value: one digest decides whether a stored document changed.
 """
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
@@ -105,10 +106,8 @@ def _list_variant(strings: Column) -> Column:
     return F.parse_json(F.to_json(strings))
 
 
-def upgrade_stored_documents(doc_store: DataFrame) -> DataFrame:
-    """Older shapes to the current one: a string badges becomes a list, and in
-    events a string fight_id, winner or winner_id becomes a one-element list."""
-    doc_store = spread(doc_store, "collection", "doc_id")
+def upgraded_body() -> Column:
+    """The stored `body` in the current shape, with sorted keys."""
     fields = F.variant_get(F.parse_json(F.col("body")), "$", "map<string,variant>")
 
     def upgrade(k: Column, v: Column) -> Column:
@@ -121,8 +120,24 @@ def upgrade_stored_documents(doc_store: DataFrame) -> DataFrame:
                 .when(event_field & is_string, as_single)
                 .otherwise(v))
 
-    upgraded = F.to_json(F.transform_values(fields, upgrade))
-    return doc_store.select("collection", "doc_id", upgraded.alias("body"))
+    return F.to_json(F.transform_values(fields, upgrade))
+
+
+def upgrade_stored_documents(doc_store: DataFrame) -> DataFrame:
+    """Older shapes to the current one: a string badges becomes a list, and in
+    events a string fight_id, winner or winner_id becomes a one-element list."""
+    return spread(doc_store, "collection", "doc_id").select("collection", "doc_id", upgraded_body().alias("body"))
+
+
+def may_be_older_shape() -> Column:
+    """Whether the stored `body` can need an upgrade; never false for one that does.
+
+    A field that should be a list starts as a string, or a letter of some name is written as an escape.
+    """
+    body = F.col("body")
+    listed = "|".join(EVENT_LIST_FIELDS)
+    return (body.rlike(r'"badges"\s*:\s*"') | body.rlike(r"\\u00[567]")
+            | ((F.col("collection") == "events") & body.rlike(rf'"(?:{listed})"\s*:\s*"')))
 
 
 def restored_results(doc_store: DataFrame) -> DataFrame:
@@ -155,16 +170,28 @@ FROM (SELECT *, unnest(range(1, len(fights) + 1)) AS pos FROM events)
 
 
 def canonical(body: Column) -> Column:
-    """Text that is equal for equal documents: sorted keys, and numbers of fields by value.
+    """Text that is equal for equal documents: key order and spacing do not count, and 300,
+    300.0 and 3.0E2 are one number, however the writer spelled it.
 
-    300, 300.0 and 3.0E2 are one number, however the writer spelled it.
+    The function inside holds all it needs, so executors run it without this library installed.
     """
-    def by_value(_: Column, value: Column) -> Column:
-        text = F.to_json(value)
-        return F.when(text.rlike("^-?[0-9]"), text.cast("double").cast("string")).otherwise(text)
+    def number(text: str) -> float | int:
+        value = float(text)
+        return int(value) if value.is_integer() else value
+
+    def fields(pairs: list[tuple]) -> dict:
+        found = dict(pairs)
+        if len(found) < len(pairs):
+            raise ValueError("a document names one field twice")
+        return found
 
-    fields = F.variant_get(F.parse_json(body), "$", "map<string,variant>")
-    return F.to_json(F.transform_values(fields, by_value))
+    def rewritten(bodies: pa.Array) -> pa.Array:
+        parse = json.JSONDecoder(parse_float=number, object_pairs_hook=fields).decode
+        write = json.JSONEncoder(sort_keys=True, separators=(",", ":"), check_circular=False).encode
+        documents = (None if text is None else parse(text) for text in bodies.to_pylist())
+        return pa.array([None if document is None else write(document) for document in documents], pa.string())
+
+    return F.arrow_udf(rewritten, T.StringType())(body)
 
 
 def document_diff(built: DataFrame, doc_store: DataFrame) -> DataFrame:
@@ -174,9 +201,12 @@ def document_diff(built: DataFrame, doc_store: DataFrame) -> DataFrame:
     doc_id; a built document appears in the output once.
     """
     # Digests decide, so only the built bodies are shuffled, and once.
-    digest = F.unhex(F.sha2(canonical(F.col("body")), 256))
-    stored = upgrade_stored_documents(doc_store).select("collection", "doc_id", digest.alias("_stored"))
-    b = built.select("collection", "doc_id", "body", digest.alias("_built"))
+    def digest(body: Column) -> Column:
+        return F.unhex(F.sha2(canonical(body), 256))
+
+    current = F.when(may_be_older_shape(), upgraded_body()).otherwise(F.col("body"))
+    stored = spread(doc_store, "collection", "doc_id").select("collection", "doc_id", digest(current).alias("_stored"))
+    b = built.select("collection", "doc_id", "body", digest(F.col("body")).alias("_built"))
     j = b.join(stored, ["collection", "doc_id"], "left")
     status = (F.when(F.col("_stored").isNull(), "new")
               .when(F.col("_stored") == F.col("_built"), "unchanged").otherwise("updated"))

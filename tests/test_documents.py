@@ -112,3 +112,16 @@ def test_diff_shuffles_digests_of_stored_documents(spark):
     assert [r.status for r in diff.collect()] == ["unchanged"]
     joined = diff._jdf.queryExecution().optimizedPlan().toString().split("Join", 1)
     assert "sha2(" not in joined[0] and joined[1].count("sha2(") == 2
+
+
+def test_only_documents_that_may_need_it_are_upgraded(spark):
+    """Upgrading costs more than comparing, so stored documents in the current shape skip it."""
+    store = spark.createDataFrame([
+        ("a", "fighters", '{"badges": ["x"]}'), ("b", "fighters", '{"badges" : "x,y"}'), ("c", "fighters", r'{"b\u0061dges": "x"}'),
+        ("d", "events", '{"fight_id":"f", "badges": []}'), ("e", "fights", '{"fight_id":"f", "badges": []}'),
+    ], STORE_SCHEMA)
+    assert {r.doc_id for r in store.filter(D.may_be_older_shape()).collect()} == {"b", "c", "d"}
+    built = spark.createDataFrame([("fighters", "a", '{"badges":["x"]}'), ("fighters", "b", '{"badges":["x","y"]}'),
+                                   ("fighters", "c", '{"badges":["x"]}'), ("events", "d", '{"badges":[],"fight_id":["f"]}'),
+                                   ("fights", "e", '{"badges":[],"fight_id":"f"}')], "collection string, doc_id string, body string")
+    assert {r.status for r in D.document_diff(built, store).collect()} == {"unchanged"}

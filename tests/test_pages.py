@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cornerman import schemas
-from cornerman.operators import crawl, ingest
+from cornerman.operators import crawl, extract as X, ingest
 from cornerman.operators.pages import Landed, latest_page_fetches
 
 import pages_html as H
@@ -168,3 +168,10 @@ def test_landed_profiles_replace_stored_ones_whole(spark, landed):
                                    schemas.FIGHTER_PROFILES)
     got = {r.id: r for r in ingest.merge_profiles(landed, stored).collect()}
     assert (got[RED[0]].wins, got[RED[0]].nick_name) == (12, None) and got["Z"].wins == 1
+
+
+def test_a_card_row_reads_each_link_once(spark):
+    """Repeated reads of one link made event pages several times as slow to parse."""
+    page = spark.createDataFrame([(1, "<html></html>")], "page_id long, html string")
+    plan = X.parse_events(page, ["page_id"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("shref") == 1 and plan.count("data-link") == 1
