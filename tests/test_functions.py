@@ -36,3 +36,11 @@ def test_text_helpers(spark):
     assert one(spark, strip(F.col("x")), "\n  a b \n") == "a b"
     assert one(spark, clean_text(F.col("x")), "<b>Tom &amp; Jerry</b>\n") == "Tom & Jerry"
     assert one(spark, last16(F.col("x")), "http://example.com/fighter-details/0123456789012345") == "0123456789012345"
+
+
+def test_strip_takes_all_white_space_without_a_pattern(spark):
+    from cornerman.functions.text import strip
+
+    df = spark.createDataFrame([("\u3000\n\u00a0a b\u2003\t",), ("\n ",), (None,)], "t string").select(strip(F.col("t")).alias("t"))
+    assert [r.t for r in df.collect()] == ["a b", "", None]
+    assert "regexp" not in df._jdf.queryExecution().analyzed().toString()
