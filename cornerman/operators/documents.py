publish_collections: compare built documents without shuffling their texts

Symptom: publishing shuffled 451 MB for 0.08 GB of tables; more than half of it was the JSON texts of built documents.
Evidence: the join with the store dealt all texts anew by collection and id, although each collection was already grouped by its ids; a Python digest before the join hid that grouping.
Fix: the digests of the store are written once and joined to each collection where its documents are built; a document's own digest is taken after the join, and only if there is a stored one to compare. Texts of fighter documents still move.
Effect: at 1 GB of input CPU 1201 -> 1099 s, shuffle 4.54 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.10 GB, longest task 38 -> 28 s, peak JVM execution memory of a task 243 -> 247 MB; at 6 GB of input CPU 5427 -> 4386 s, shuffle 27.83 -> 14.10 GB, spill 0.00 -> 0.00 GB, read 5.78 -> 6.59 GB, longest task 44 -> 47 s, peak JVM execution memory of a task 654 -> 654 MB; with hot keys, at 1 GB of input CPU 1209 -> 1041 s, shuffle 4.48 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.10 GB, longest task 33 -> 31 s, peak JVM execution memory of a task 243 -> 247 MB.

@@ -7,6 +7,8 @@ parsed value: one digest decides whether a stored document changed.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
@@ -194,25 +196,48 @@ def canonical(body: Column) -> Column:
     return F.arrow_udf(rewritten, T.StringType())(body)
 
 
-def document_diff(built: DataFrame, doc_store: DataFrame) -> DataFrame:
+def document_diff(built: DataFrame, doc_store: DataFrame, stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Label each built document new, updated or unchanged against the upgraded store.
 
     Built documents are compared only with stored ones of the same collection and
-    doc_id; a built document appears in the output once.
+    doc_id; a built document appears in the output once. `stage` writes rows and reads
+    them back: with it, built bodies are compared where they were built and not shuffled,
+    and only new and updated documents are returned.
     """
-    # Digests decide, so only the built bodies are shuffled, and once.
     def digest(body: Column) -> Column:
         return F.unhex(F.sha2(canonical(body), 256))
 
+    keys = ["collection", "doc_id"]
     current = F.when(may_be_older_shape(), upgraded_body()).otherwise(F.col("body"))
-    stored = spread(doc_store, "collection", "doc_id").select("collection", "doc_id", digest(current).alias("_stored"))
-    b = built.select("collection", "doc_id", "body", digest(F.col("body")).alias("_built"))
-    j = b.join(stored, ["collection", "doc_id"], "left")
+    stored = spread(doc_store, *keys).select(*keys, digest(current).alias("_stored"))
+    if stage:
+        return _changes(built, stage(stored), digest)
+    # Digests decide, so only the built bodies are shuffled, and once.
+    j = built.select(*keys, "body", digest(F.col("body")).alias("_built")).join(stored, keys, "left")
     status = (F.when(F.col("_stored").isNull(), "new")
               .when(F.col("_stored") == F.col("_built"), "unchanged").otherwise("updated"))
     return j.select("collection", "doc_id", "body", status.alias("status"))
 
 
+def _changes(built: DataFrame, stored: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
+    """New and updated documents, given the digests of the stored ones.
+
+    The documents of one collection were grouped by their id, so only digests have to move.
+    Python functions lose that grouping: built documents get their digest after the join, and
+    only where there is one to compare it with.
+    """
+    def of(rows: DataFrame, collection: str) -> DataFrame:
+        return rows.filter(F.col("collection") == collection)
+
+    listed = [of(built, c).join(of(stored, c).drop("collection"), "doc_id", "left") for c in COLLECTIONS]
+    others = (built.filter(~F.coalesce(F.col("collection").isin(COLLECTIONS), F.lit(False)))
+              .join(stored, ["collection", "doc_id"], "left"))
+    is_new = F.col("_stored").isNull()
+    return (reduce(DataFrame.unionByName, [*listed, others])
+            .filter(is_new | ~F.col("_stored").eqNullSafe(digest(F.when(~is_new, F.col("body")))))
+            .select("collection", "doc_id", "body", F.when(is_new, "new").otherwise("updated").alias("status")))
+
+
 def sync_documents(diff: DataFrame, doc_store: DataFrame) -> DataFrame:
     """The store after applying new and updated documents whole; nothing is deleted."""
     changes = diff.filter(F.col("status") != "unchanged").select("collection", "doc_id", "body")

@@ -3,7 +3,7 @@ write only what changed and report per-collection counts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from cornerman.operators import documents as D, report as R
 from cornerman.plans.common import table
@@ -94,14 +94,16 @@ def orphan_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish(spark: SparkSession, built: DataFrame, doc_store: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
-    """Diff, and write the new and updated documents under `out`, nothing else.
+    """Diff, and write the new and updated documents under `out`, with the digests they were compared by.
 
     Returns (summary, synced store). The synced store is a view: every stored document,
     with the written changes in place of their older versions.
     """
-    changed = D.document_diff(built, doc_store).filter(F.col("status") != "unchanged")
-    changed.write.mode("overwrite").parquet(f"{out}/changes.parquet")
-    changed = spark.read.schema(changed.schema).parquet(f"{out}/changes.parquet")
+    def staged(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.mode("overwrite").parquet(f"{out}/{name}.parquet")
+        return spark.read.schema(rows.schema).parquet(f"{out}/{name}.parquet")
+
+    changed = staged(D.document_diff(built, doc_store, stage=lambda digests: staged(digests, "stored_digests")), "changes")
     return D.sync_summary(changed), D.sync_documents(changed, doc_store)
 
 

@@ -125,3 +125,53 @@ def test_only_documents_that_may_need_it_are_upgraded(spark):
                                    ("fighters", "c", '{"badges":["x"]}'), ("events", "d", '{"badges":[],"fight_id":["f"]}'),
                                    ("fights", "e", '{"badges":[],"fight_id":"f"}')], "collection string, doc_id string, body string")
     assert {r.status for r in D.document_diff(built, store).collect()} == {"unchanged"}
+
+
+def _moved_columns(plan) -> list[set[str]]:
+    """The columns of every shuffle in a physical plan."""
+    if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+        return _moved_columns(plan.initialPlan())
+    inner = [plan.children().apply(i) for i in range(plan.children().size())]
+    own = [{plan.output().apply(i).name() for i in range(plan.output().size())}] if plan.getClass().getSimpleName() == "ShuffleExchangeExec" else []
+    return own + [columns for child in inner for columns in _moved_columns(child)]
+
+
+def _staged_in(folder: str):
+    def stage(rows):
+        rows.write.parquet(f"{folder}/digests")
+        return rows.sparkSession.read.parquet(f"{folder}/digests")
+
+    return stage
+
+
+def test_built_bodies_stay_where_they_are_compared(spark, tmp_dir):
+    """A fight's document is built where its rows met; only the digests of the store come to it."""
+    fights = spark.createDataFrame([("f1", 1.0, 1), ("f1", 2.0, 2), ("f2", None, 1)], "fight_id string, r_kd double, seq long")
+    docs = D.upcoming_fight_documents(fights)
+    built = D.as_bodies(docs, "fights").unionByName(D.as_bodies(docs, "upcoming_fights"))
+    store = spark.createDataFrame([("f1", "fights", '{"fight_id":"f1","r_kd":2,"badges":[]}'), ("f2", "upcoming_fights", "{}")], STORE_SCHEMA)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        diff = D.document_diff(built, store, _staged_in(tmp_dir))
+        moved = _moved_columns(diff._jdf.queryExecution().executedPlan())
+        assert any("_stored" in columns for columns in moved) and not any("body" in columns for columns in moved)
+        assert sorted((r.collection, r.doc_id, r.status) for r in diff.collect()) == [
+            ("fights", "f2", "new"), ("upcoming_fights", "f1", "new"), ("upcoming_fights", "f2", "updated")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_staged_digests_label_odd_rows_alike(spark, tmp_dir):
+    """Unlisted and missing collections, missing ids, repeated rows and missing bodies: changes get the same labels either way."""
+    rows = [("fighters", "a", '{"x": 1}'), ("fighters", "a", '{"x": 1}'), ("fighters", None, '{"x": 1}'), ("events", "a", '{"x": 2}'),
+            ("posters", "a", '{"x": 1}'), (None, "a", '{"x": 1}'), ("fights", "b", None)]
+    built = spark.createDataFrame(rows, "collection string, doc_id string, body string")
+    store = spark.createDataFrame([("a", "fighters", '{"x": 1.0}'), ("a", "fighters", '{"x": 3}'), ("a", "events", '{"x": 1}'),
+                                   ("a", "posters", '{"x": 1}'), ("b", "fights", '{"x": 1}'), (None, "fighters", "{}")], STORE_SCHEMA)
+
+    plain = [str(r) for r in D.document_diff(built, store).collect() if r.status != "unchanged"]
+    staged = D.document_diff(built, store, _staged_in(tmp_dir))
+    assert len(plain) == 6 and sorted(plain) == sorted(str(r) for r in staged.collect())
+    # Each of the six joins digests its rows once.
+    assert staged._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 6
