op1_personal_identifiers: pass words without digits quickly when searching texts

Symptom: finding identifiers took 594 CPU seconds for each GB of documents, nearly all of it in the one stage that searches the texts.
Evidence: timed apart, the pattern for strings with a digit or an @ took 4.7 s where a plain search for those characters took 0.5 s; it tried every word with a slow character class. The email pattern came next, also in texts without an @.
Fix: the pattern first looks ahead for a digit or an @ in the word, and emails are only searched for in texts that hold an @. All matches stay the same.
Effect: at 0.6 GB of input CPU 742 -> 344 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 56 -> 21 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6700 -> 1999 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 6.18 -> 6.18 GB, longest task 150 -> 47 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 0.6 GB of input CPU 337 -> 193 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -28,8 +28,10 @@ FORMATS = {
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){12,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# Neighbouring words that hold a digit or an @, as one string.
-LIKELY = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?:\x20[^\s0-9@]*+[0-9@]\S*+)*+"
+# What every match of a format holds, where a search takes long to find that there is none.
+NEEDED = {"email": "@"}
+# Neighbouring words that hold a digit or an @, as one string. Looking ahead passes other words several times as fast.
+LIKELY = r"(?<!\S)(?=\S*[0-9@])[^\s0-9@]*+[0-9@]\S*+(?:\x20[^\s0-9@]*+[0-9@]\S*+)*+"
 
 # Different seeds that a pattern needs, the worth from which it is trusted, and scoring rounds.
 MIN_SEEDS = 5
@@ -74,8 +76,11 @@ def _context(between: Column, nth: Column) -> Column:
     return F.when(near.rlike(r"\S\s+\S+\s+\S+\s*$"), _last_words(near)).otherwise(_last_words(whole))
 
 
-def _places(text: Column, pattern: str, contexts: bool = False) -> Column:
-    """All matches with start and end in characters; with `contexts`, also the two words before each."""
+def _places(text: Column, pattern: str, contexts: bool = False, needs: str = "") -> Column:
+    """All matches with start and end in characters; with `contexts`, also the two words before each.
+
+    Every match holds `needs`, so texts without it are not searched.
+    """
     def places(m: Column) -> Column:
         passed = F.zip_with(m["values"], m["between"], lambda value, before: F.char_length(value) + F.char_length(before))
         starts = F.zip_with(_sums_before(F.slice(passed, F.lit(1), F.size(m["values"]))), m["values"], lambda at, value: F.struct(
@@ -88,7 +93,8 @@ def _places(text: Column, pattern: str, contexts: bool = False) -> Column:
     # As an array's only element, what the expressions find is computed once and then only referred to.
     matches = F.array(F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values"), F.split(text, pattern, -1).alias("between")))
     kind = f"array<struct<start:int,end:int,value:string{',pattern:string' if contexts else ''}>>"
-    return F.when(text.rlike(pattern), F.get(F.transform(matches, places), F.lit(0))).otherwise(F.array().cast(kind))
+    found = text.contains(needs) & text.rlike(pattern)
+    return F.when(found, F.get(F.transform(matches, places), F.lit(0))).otherwise(F.array().cast(kind))
 
 
 def _digits(value: Column) -> Column:
@@ -122,7 +128,7 @@ def _valid(kind: str, value: Column) -> Column:
 
 def strict_spans(text: Column) -> dict[str, Column]:
     """Per kind, the leftmost matches of its format that are valid; others are dropped."""
-    return {kind: F.transform(F.filter(_places(text, FORMATS[kind]), _is_valid(kind)),
+    return {kind: F.transform(F.filter(_places(text, FORMATS[kind], needs=NEEDED.get(kind, "")), _is_valid(kind)),
                               lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end")))
             for kind in KINDS}
 

@@ -1,7 +1,9 @@
 import hashlib
 import re
 
-from cornerman.llm.pii import find_identifiers
+from pyspark.sql import functions as F
+
+from cornerman.llm.pii import LIKELY, find_identifiers, strict_spans
 
 
 def luhn(digits):
@@ -81,3 +83,22 @@ def test_texts_with_very_many_labels_and_numbers(spark):
     rows = [(1, f"x {domain} y"), (2, f"{numbers} +49 30 1234567")]
     found = {r.id: r.spans for r in find_identifiers(spark.createDataFrame(rows, "id long, text string"), id="id").collect()}
     assert found == {1: f"email:2:{2 + len(domain)}", 2: f"phone:{len(numbers) + 1}:{len(numbers) + 15}"}
+
+
+def test_likely_strings_are_runs_of_words_with_digits(spark):
+    """Words end at any white space; only single blanks join them."""
+    texts = [t or "" for t in TEXTS] + ["no such word here", "a1 b2  c3\td4 e f5@ g", " 1", "@", "x\u00a01 y\u20032", "é1 ü", "a" * 50000, "b " * 20000 + "7"]
+    found = spark.createDataFrame(list(enumerate(texts)), "n int, text string").select("n", F.regexp_extract_all("text", F.lit(LIKELY), F.lit(0)).alias("found"))
+    for row in found.collect():
+        runs, last = [], None
+        for word in re.finditer(r"\S+", texts[row.n], re.ASCII):
+            if re.search("[0-9@]", word[0]):
+                joined = last is not None and texts[row.n][last:word.start()] == " "
+                runs = [*runs[:-1], f"{runs[-1]} {word[0]}"] if joined else [*runs, word[0]]
+                last = word.end()
+        assert row.found == runs
+
+
+def test_texts_without_an_at_sign_are_not_searched_for_emails(spark):
+    texts = spark.createDataFrame([("word",)], "text string")
+    assert "Contains(text" in texts.select(strict_spans(F.col("text"))["email"])._jdf.queryExecution().optimizedPlan().toString()
